@@ -1,0 +1,22 @@
+-- Clean daily bars: per (symbol, date) the row with the latest fetched_at,
+-- NaN read as NULL, kept only when the winner passes every bar rule.
+WITH rows AS (
+  SELECT symbol, date, exchange,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+         CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+         CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         CASE WHEN isnan(adj_close) THEN NULL ELSE adj_close END AS adj_close,
+         volume, fetched_at
+  FROM price_bars
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC) AS rn
+  FROM rows
+)
+SELECT symbol, date, exchange, open, high, low, close, adj_close, volume, fetched_at
+FROM ranked
+WHERE rn = 1
+  AND close IS NOT NULL AND close > 0
+  AND NOT coalesce(high < low, false)
+  AND NOT coalesce(volume < 0, false)
+  AND isodow(date) < 6
