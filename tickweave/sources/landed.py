@@ -8,10 +8,12 @@ files. A later call for the same unchanged input reuses the written tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickweave.sources import landing
 from tickweave.sources.tables import read_raw, table_path
@@ -25,8 +27,26 @@ class Landed:
     source_dir: str
     paths: dict
 
-    def clean(self, spark: SparkSession, name: str) -> DataFrame:
-        return landing.read_clean(spark, self.paths[name], landing.SPECS[name])
+    def clean(
+        self,
+        spark: SparkSession,
+        name: str,
+        start: dt.date | None = None,
+        end: dt.date | None = None,
+    ) -> DataFrame:
+        """Clean rows of a landed table.
+
+        ``start`` and ``end`` (both inclusive) prune whole month partitions
+        before any file is opened; callers still filter exact dates.
+        """
+        spec = landing.SPECS[name]
+        df = spark.read.parquet(self.paths[name])
+        month = F.col(landing.PARTITION)
+        if start is not None:
+            df = df.where(month >= F.lit(start.replace(day=1)))
+        if end is not None:
+            df = df.where(month <= F.lit(end))
+        return landing.clean_view(df, spec)
 
     def all_winners(self, spark: SparkSession, name: str) -> DataFrame:
         return landing.read_landed(spark, self.paths[name], landing.SPECS[name])
