@@ -26,20 +26,24 @@ def zscore_columns(
     over non-NULL values; NULL stays NULL.
     """
     fit = df if fit_on is None else df.where(fit_on)
-    # One row of statistics, used as a scalar subquery: no join is planned.
+    # Fitting yields one row of statistics (four numbers per column); it is
+    # read once and applied as literals, so the input plan runs once for the
+    # fit and once for the transform.
     stats = fit.agg(
-        F.struct(
-            *[F.avg(c).alias(f"mean_{c}") for c in cols],
-            *[F.stddev_pop(c).alias(f"std_{c}") for c in cols],
-            *[F.min(c).alias(f"min_{c}") for c in cols],
-            *[F.max(c).alias(f"max_{c}") for c in cols],
-        ).alias("s")
-    ).scalar()
-    return df.withColumns(
-        {
-            f"{c}{suffix}": F.when(F.col(c).isNull(), F.lit(None).cast("double"))
-            .when(stats[f"min_{c}"] == stats[f"max_{c}"], F.lit(0.0))
-            .otherwise((F.col(c) - stats[f"mean_{c}"]) / stats[f"std_{c}"])
-            for c in cols
-        }
-    )
+        *[F.avg(c).alias(f"mean_{c}") for c in cols],
+        *[F.stddev_pop(c).alias(f"std_{c}") for c in cols],
+        *[F.min(c).alias(f"min_{c}") for c in cols],
+        *[F.max(c).alias(f"max_{c}") for c in cols],
+    ).first()
+    exprs = {}
+    for c in cols:
+        lo, hi = stats[f"min_{c}"], stats[f"max_{c}"]
+        mean, std = stats[f"mean_{c}"], stats[f"std_{c}"]
+        if lo is None:
+            z = F.lit(None).cast("double")
+        elif lo == hi:
+            z = F.when(F.col(c).isNotNull(), F.lit(0.0))
+        else:
+            z = (F.col(c) - F.lit(mean)) / F.lit(std)
+        exprs[f"{c}{suffix}"] = z
+    return df.withColumns(exprs)

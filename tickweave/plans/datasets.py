@@ -33,6 +33,7 @@ from tickweave.operators.scaling import zscore_columns
 from tickweave.operators.split import ordinal_split
 from tickweave.plans import macro as M
 from tickweave.plans.market import PANEL_FIELDS, index_target, stock_panel, target_spine
+from tickweave.session import checkpointed
 
 
 @dataclass(frozen=True)
@@ -171,6 +172,12 @@ def _complete_dates(
     return feats.join(per_date, "date").where(ok).drop("_bad")
 
 
+# The kept-dates table has one row per trading day (bounded by the calendar).
+# It is checkpointed because the scaler fit, the long output and the symbol
+# features all read it; the checkpoint also cuts the lineage of the
+# per-symbol windows behind it.
+
+
 def _long(
     kept: DataFrame,
     returns: DataFrame,
@@ -189,7 +196,8 @@ def _long(
             )
         ),
     )
-    sym = returns.join(F.broadcast(kept.select("date", *extra)), on="date").select(
+    sym = returns.select("date", "symbol", "return_lag1")
+    sym = sym.join(F.broadcast(kept.select("date", *extra)), on="date").select(
         "date",
         *extra,
         F.concat(F.col("symbol"), F.lit("_return_lag1")).alias("feature"),
@@ -209,7 +217,7 @@ def regression_dataset(
     """
     feats = _daily_features(m.daily, "regression", cfg, causal, n)
     returns = symbol_returns(m.rows)
-    kept = _complete_dates(feats, returns, REGRESSION_DAILY, cfg)
+    kept = checkpointed(_complete_dates(feats, returns, REGRESSION_DAILY, cfg))
     fit_on = None
     if causal:
         kept = ordinal_split(kept, cfg.split_fraction)
@@ -227,7 +235,7 @@ def classification_dataset(
     feats = _daily_features(m.daily, "classification", cfg, causal, n)
     feats = feats.withColumn("label", (F.col("target_return") > 0).cast("int"))
     returns = symbol_returns(m.rows)
-    kept = _complete_dates(feats, returns, CLASSIFICATION_DAILY, cfg)
+    kept = checkpointed(_complete_dates(feats, returns, CLASSIFICATION_DAILY, cfg))
     return _long(kept, returns, CLASSIFICATION_DAILY, ("target_return", "label")).select(
         "date", "feature", "value", "target_return", "label"
     )

@@ -69,3 +69,13 @@ def build_session(app_name: str = "tickweave", master: str | None = None) -> Spa
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def checkpointed(df):
+    """``df`` checkpointed (eagerly) into the shared checkpoint folder.
+
+    The checkpoint cuts the lineage: later stages read the written copy, and
+    a lost executor is recovered from it instead of recomputing the plan.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

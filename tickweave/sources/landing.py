@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.functions.columns import clean_doubles, is_weekend, month_start
-from tickweave.session import work_dir
+from tickweave.session import checkpointed
 
 PARTITION = "month"
 
@@ -191,8 +191,7 @@ def merge_into(
         candidates = stored.unionByName(candidates)
     merged = winners(candidates, spec).withColumn(PARTITION, month_start("date"))
     # Cut the lineage to the stored files before overwriting their months.
-    work_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
