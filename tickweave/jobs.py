@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickweave.config import DEFAULT, JobConfig
 from tickweave.functions.columns import ratio_change
 from tickweave.operators import profile as P
+from tickweave.operators import quality as Q
 from tickweave.operators import split as S
 from tickweave.operators import windows as W
 from tickweave.operators.scaling import zscore_columns
@@ -22,6 +23,7 @@ from tickweave.plans import macro as M
 from tickweave.plans import market as K
 from tickweave.session import area
 from tickweave.sources import landing
+from tickweave.sources.csv import read_csv, write_csv
 from tickweave.sources.landed import Landed, landed_tables
 from tickweave.sources.scans import requested_symbols, scan_bars, scan_index, scan_macro
 from tickweave.sources.tables import read_raw
@@ -405,3 +407,54 @@ def panel_split(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> Dat
 def approx_split_date(spark: SparkSession, base: str) -> DataFrame:
     """A cut date with about 80 percent of all clean bars before it."""
     return S.approx_split_date(_bars(spark, base), 0.8)
+
+
+# ---------------------------------------------------------------- quality and profiles
+
+
+def null_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Missing values per column of the raw bar download, repeats included."""
+    return P.null_counts(read_raw(spark, base, "price_bars")).select(
+        "column", F.col("nulls").cast("bigint")
+    )
+
+
+def table_shape(spark: SparkSession, base: str) -> DataFrame:
+    """Row and column counts of each input table."""
+    names = (
+        "price_bars", "listings", "index_members", "index_levels",
+        "macro_series", "macro_observations", "forecasts",
+    )
+    shapes = [P.table_shape(n, read_raw(spark, base, n)) for n in names]
+    out = shapes[0]
+    for s in shapes[1:]:
+        out = out.unionByName(s)
+    return out
+
+
+def bar_quality_report(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Per symbol, how dirty its downloaded bars are."""
+    lt = _landed(spark, base)
+    calendar = lt.clean(spark, "index_levels").where(F.col("index_id") == F.lit(cfg.index_id))
+    return Q.bar_quality_report(
+        read_raw(spark, base, "price_bars"), lt.all_winners(spark, "price_bars"), calendar
+    )
+
+
+def symbol_coverage(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Whether each symbol requested through index membership has bars."""
+    bars = _landed(spark, base).clean(spark, "price_bars", cfg.start, cfg.end)
+    return Q.symbol_coverage(read_raw(spark, base, "index_members"), bars, cfg.start, cfg.end)
+
+
+def listing_check(spark: SparkSession, base: str) -> DataFrame:
+    """Clean bars whose symbol is unlisted or outside every listing period."""
+    return Q.listing_check(_bars(spark, base), read_raw(spark, base, "listings"))
+
+
+def csv_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Clean bars written as CSV with a header and read back with their schema."""
+    path = area(spark, base, "csv", "price_bars")
+    bars = _bars(spark, base)
+    write_csv(bars, path)
+    return read_csv(spark, path, bars.schema)
