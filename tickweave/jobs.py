@@ -19,6 +19,7 @@ from tickweave.operators import split as S
 from tickweave.operators import windows as W
 from tickweave.operators.scaling import zscore_columns
 from tickweave.plans import datasets as D
+from tickweave.plans import forecasts as FC
 from tickweave.plans import macro as M
 from tickweave.plans import market as K
 from tickweave.session import area
@@ -458,3 +459,72 @@ def csv_round_trip(spark: SparkSession, base: str) -> DataFrame:
     bars = _bars(spark, base)
     write_csv(bars, path)
     return read_csv(spark, path, bars.schema)
+
+
+# ---------------------------------------------------------------- stored forecasts
+
+
+def _scored(spark: SparkSession, base: str) -> DataFrame:
+    lt = _landed(spark, base)
+    return FC.scored_forecasts(lt.clean(spark, "forecasts"), lt.clean(spark, "index_levels"))
+
+
+def scored_forecasts(spark: SparkSession, base: str) -> DataFrame:
+    """Each kept stored forecast beside its realised next-day return and classes."""
+    return _scored(spark, base)
+
+
+def flag_correct(spark: SparkSession, base: str) -> DataFrame:
+    """Scored forecasts marked correctly or wrongly classified."""
+    return FC.flag_correct(_scored(spark, base))
+
+
+def rmse_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """Root mean squared error of each run's return forecasts."""
+    return FC.rmse_by_run(_scored(spark, base))
+
+
+def r2_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """Coefficient of determination of each run's return forecasts."""
+    return FC.r2_by_run(_scored(spark, base))
+
+
+def accuracy_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """Share of correctly classified days per run."""
+    return FC.accuracy_by_run(_scored(spark, base))
+
+
+def classification_report_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """Precision, recall, F1 and support per class and averages, per run."""
+    return FC.classification_report_by_run(_scored(spark, base))
+
+
+def confusion_matrix_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """True-by-predicted counts per run, empty cells included."""
+    return FC.confusion_matrix_by_run(_scored(spark, base))
+
+
+def log_loss_by_run(spark: SparkSession, base: str) -> DataFrame:
+    """Mean binary cross-entropy of each run's up-probabilities."""
+    return FC.log_loss_by_run(_scored(spark, base))
+
+
+def confidence_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Correct and incorrect counts in 20 probability bins per run."""
+    return FC.confidence_histogram_by_run(_scored(spark, base), 20)
+
+
+def predicted_vs_actual(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast and realised pairs per run with the identity line's end points."""
+    lt = _landed(spark, base)
+    return FC.predicted_vs_actual(_scored(spark, base), lt.clean(spark, "index_levels"))
+
+
+def prediction_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Realised and forecast returns of each run in time order."""
+    return FC.prediction_timeline(_scored(spark, base))
+
+
+def direction_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """True and predicted direction of each run by observation number."""
+    return FC.direction_timeline(_scored(spark, base))
