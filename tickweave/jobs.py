@@ -18,7 +18,9 @@ from tickweave.operators import quality as Q
 from tickweave.operators import split as S
 from tickweave.operators import windows as W
 from tickweave.operators.scaling import zscore_columns
+from tickweave.operators import models as ML
 from tickweave.plans import datasets as D
+from tickweave.plans import experiments as EX
 from tickweave.plans import forecasts as FC
 from tickweave.plans import macro as M
 from tickweave.plans import market as K
@@ -528,3 +530,147 @@ def prediction_timeline(spark: SparkSession, base: str) -> DataFrame:
 def direction_timeline(spark: SparkSession, base: str) -> DataFrame:
     """True and predicted direction of each run by observation number."""
     return FC.direction_timeline(_scored(spark, base))
+
+
+# ---------------------------------------------------------------- models
+
+
+_EXPERIMENTS: dict[tuple, EX.Experiment] = {}
+
+
+def experiment(
+    spark: SparkSession, base: str, kind: str, causal: bool = False, cfg: JobConfig = DEFAULT
+) -> EX.Experiment:
+    """Run (once per process and input) and return one experiment's tables."""
+    lt = _landed(spark, base)
+    key = (id(lt), kind, causal, cfg)
+    found = _EXPERIMENTS.get(key)
+    if found is not None:
+        return found
+    if kind == "regression":
+        long = regression_dataset_causal(spark, base, cfg) if causal else regression_dataset(
+            spark, base, cfg
+        )
+    else:
+        long = (
+            classification_dataset_causal(spark, base, cfg)
+            if causal
+            else classification_dataset(spark, base, cfg)
+        )
+    name = f"{kind}_causal" if causal else kind
+    found = EX.run_experiment(spark, long, kind, area(spark, base, "experiments", name), cfg)
+    _EXPERIMENTS[key] = found
+    return found
+
+
+def assemble_features(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """One feature vector (values ordered by feature name) and label per modeling day."""
+    return ML.assemble_features(regression_dataset(spark, base, cfg), "target_return")
+
+
+def fit_regressor(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Train and save the return regressor; one row describing the fit."""
+    return experiment(spark, base, "regression", cfg=cfg).table(spark, "fit")
+
+
+def fit_classifier(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Train and save the direction classifier; one row describing the fit."""
+    return experiment(spark, base, "classification", cfg=cfg).table(spark, "fit")
+
+
+def predict_return(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The regressor's forecasts for every test day beside the realised return."""
+    return experiment(spark, base, "regression", cfg=cfg).table(spark, "predictions")
+
+
+def predict_direction(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The classifier's up-probabilities and directions for every test day."""
+    return experiment(spark, base, "classification", cfg=cfg).table(spark, "predictions")
+
+
+def _both(spark: SparkSession, base: str, name: str, cfg: JobConfig) -> DataFrame:
+    reg = experiment(spark, base, "regression", cfg=cfg).table(spark, name)
+    cls = experiment(spark, base, "classification", cfg=cfg).table(spark, name)
+    return reg.unionByName(cls)
+
+
+def learning_curve(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Test loss after every boosting round of both models."""
+    return _both(spark, base, "curve", cfg)
+
+
+def best_iteration(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The round with the lowest test loss of each model."""
+    return _both(spark, base, "best", cfg)
+
+
+def feature_importance(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Each feature's share of each model's split gain."""
+    return _both(spark, base, "importance", cfg)
+
+
+def top_features(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The ten most important features of each model."""
+    return _both(spark, base, "top", cfg)
+
+
+def bottom_features(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The ten least important features of each model."""
+    return _both(spark, base, "bottom", cfg)
+
+
+def regression_experiment(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Split, fit, score and explain the return regressor; one summary row."""
+    return experiment(spark, base, "regression", cfg=cfg).table(spark, "summary")
+
+
+def classification_experiment(
+    spark: SparkSession, base: str, cfg: JobConfig = DEFAULT
+) -> DataFrame:
+    """Split, fit, score and explain the direction classifier; one summary row."""
+    return experiment(spark, base, "classification", cfg=cfg).table(spark, "summary")
+
+
+def regression_experiment_causal(
+    spark: SparkSession, base: str, cfg: JobConfig = DEFAULT
+) -> DataFrame:
+    """The return experiment on leak-free inputs; one summary row."""
+    return experiment(spark, base, "regression", causal=True, cfg=cfg).table(spark, "summary")
+
+
+def classification_experiment_causal(
+    spark: SparkSession, base: str, cfg: JobConfig = DEFAULT
+) -> DataFrame:
+    """The direction experiment on leak-free inputs; one summary row."""
+    return experiment(spark, base, "classification", causal=True, cfg=cfg).table(
+        spark, "summary"
+    )
+
+
+# ---------------------------------------------------------------- the whole run
+
+
+def forecast_run(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The forecasting job end to end, rerunnable: land the raw tables, write
+    every dataset, run both experiments in the classic and the leak-free
+    form, and return one row per written table with its location and rows.
+    """
+    written: list[tuple[str, DataFrame]] = [
+        ("ingest_price_bars", ingest_price_bars(spark, base)),
+        ("ingest_index_levels", ingest_index_levels(spark, base)),
+        ("ingest_macro_observations", ingest_macro_observations(spark, base)),
+        ("index_target", index_target(spark, base, cfg)),
+        ("stock_panel", stock_panel(spark, base, cfg)),
+        ("target_spine", target_spine(spark, base, cfg)),
+        ("macro_grid", macro_grid(spark, base, cfg)),
+        ("modeling_dataset", modeling_dataset(spark, base, cfg)),
+        ("modeling_dataset_causal", modeling_dataset_causal(spark, base, cfg)),
+    ]
+    for kind in ("regression", "classification"):
+        for causal in (False, True):
+            ex = experiment(spark, base, kind, causal, cfg)
+            name = f"{kind}_experiment" + ("_causal" if causal else "")
+            for table in ("summary", "predictions", "curve", "importance", "top", "bottom"):
+                written.append((f"{name}/{table}", ex.table(spark, table)))
+    counts = [(name, int(df.count())) for name, df in written]
+    return spark.createDataFrame(counts, "table string, rows bigint")
