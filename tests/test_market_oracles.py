@@ -15,6 +15,7 @@ CASES = {
     "ingest_price_bars": (jobs.ingest_price_bars, L.CLEAN_PRICE_BARS_SQL),
     "ingest_index_levels": (jobs.ingest_index_levels, L.CLEAN_INDEX_LEVELS_SQL),
     "ingest_macro_observations": (jobs.ingest_macro_observations, L.CURRENT_MACRO_SQL),
+    "quarantined_price_bars": (jobs.quarantined_price_bars, L.QUARANTINED_PRICE_BARS_SQL),
     "scan_bars": (jobs.scan_bars_job, Q.SCAN_BARS_SQL),
     "scan_index": (jobs.scan_index_job, Q.SCAN_INDEX_SQL),
     "index_target": (jobs.index_target, Q.INDEX_TARGET_SQL),

@@ -134,14 +134,17 @@ def quarantine_view(landed: DataFrame, spec: LandingSpec) -> DataFrame:
     return landed.where(F.col("rule").isNotNull()).select(*spec.columns, "rule")
 
 
+def _by_month(df: DataFrame) -> DataFrame:
+    """Rows grouped by month for writing, in partitions sized by adaptive
+    execution: large months are split and small ones combined, so each
+    month is written as a few files of the advisory size, not one file per
+    task and month."""
+    return df.withColumn(PARTITION, month_start("date")).hint("rebalance", PARTITION)
+
+
 def write_landed(winners_df: DataFrame, path: str) -> None:
     """Replace the landed table at ``path`` with ``winners_df``."""
-    (
-        winners_df.withColumn(PARTITION, month_start("date"))
-        .write.mode("overwrite")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
+    _by_month(winners_df).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
 
 
 def land(raw: DataFrame, spec: LandingSpec, path: str) -> None:
@@ -189,9 +192,8 @@ def merge_into(
     candidates = batch.select(*spec.columns)
     if stored is not None:
         candidates = stored.unionByName(candidates)
-    merged = winners(candidates, spec).withColumn(PARTITION, month_start("date"))
     # Cut the lineage to the stored files before overwriting their months.
-    merged = checkpointed(merged)
+    merged = checkpointed(_by_month(winners(candidates, spec)))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

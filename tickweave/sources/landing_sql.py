@@ -67,3 +67,7 @@ CLEAN_PRICE_BARS_SQL = f"WITH {CLEAN_BARS_CTE} SELECT * FROM clean_bars"
 CLEAN_INDEX_LEVELS_SQL = f"WITH {CLEAN_LEVELS_CTE} SELECT * FROM clean_levels"
 
 CURRENT_MACRO_SQL = f"WITH {CURRENT_MACRO_CTE} SELECT * FROM current_macro"
+
+QUARANTINED_PRICE_BARS_SQL = f"""WITH {CLEAN_BARS_CTE}
+SELECT symbol, date, exchange, open, high, low, close, adj_close, volume, fetched_at, rule
+FROM bars_winner WHERE rule IS NOT NULL"""
