@@ -121,9 +121,16 @@ def scan_macro_job(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) ->
 
 
 def index_target(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Target index close and next-day return; written with its missing-value report."""
-    df = K.index_target(inputs(spark, base, cfg).levels, cfg)
-    return publish(spark, df, base, "index_target", report_nulls=True)
+    """Target index close and next-day return; written, with a report of
+    missing values in the scanned index levels."""
+    levels = inputs(spark, base, cfg).levels
+    scanned = levels.where(F.col("index_id") == F.lit(cfg.index_id)).where(
+        (F.col("date") >= F.lit(cfg.start)) & (F.col("date") < F.lit(cfg.end))
+    )
+    P.null_counts(scanned).write.mode("overwrite").parquet(
+        area(spark, base, "datasets", "index_levels_nulls")
+    )
+    return publish(spark, K.index_target(levels, cfg), base, "index_target")
 
 
 def direction_label(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -147,9 +154,13 @@ def _panel(spark: SparkSession, base: str, cfg: JobConfig) -> DataFrame:
 
 
 def stock_panel(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Price panel of the requested symbols on the union of their dates; written
-    with its missing-value report."""
-    return publish(spark, _panel(spark, base, cfg), base, "stock_panel", report_nulls=True)
+    """Price panel of the requested symbols on the union of their dates;
+    written with its missing-value reports and its wide form."""
+    out = publish(spark, _panel(spark, base, cfg), base, "stock_panel", report_nulls=True)
+    folder = area(spark, base, "datasets")
+    K.null_cells(out).write.mode("overwrite").parquet(f"{folder}/stock_panel_missing_cells")
+    K.widen_panel(out).write.mode("overwrite").parquet(f"{folder}/stock_panel_wide")
+    return out
 
 
 def widen_panel(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -360,10 +371,39 @@ def macro_daily_features(spark: SparkSession, base: str, cfg: JobConfig = DEFAUL
     return D.macro_daily_features(m.daily, cfg)
 
 
+def _publish_features(spark: SparkSession, base: str, name: str, fs: D.FeatureSet) -> DataFrame:
+    """Write a feature dataset with its reports.
+
+    Beside the long table: missing values per date-level column and per
+    symbol input before the complete-case drop, the number of dates the drop
+    removes, the wide form (one row per date, one column per feature) and the
+    wide form's shape.
+    """
+    out = publish(spark, fs.long, base, name)
+    folder = area(spark, base, "datasets")
+    before = fs.before_drop.drop("complete", "incomplete_symbols")
+    P.null_counts(before).write.mode("overwrite").parquet(f"{folder}/{name}_nulls_before_drop")
+    inputs_ = [*K.PANEL_FIELDS, "return_lag1"]
+    fs.symbol_inputs.groupBy("symbol").agg(
+        *[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in inputs_]
+    ).write.mode("overwrite").parquet(f"{folder}/{name}_symbol_nulls")
+    fs.before_drop.agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(~F.col("complete")).cast("bigint").alias("incomplete"),
+    ).write.mode("overwrite").parquet(f"{folder}/{name}_incomplete")
+    wide = D.wide_features(out, ML.feature_names(out))
+    wide.write.mode("overwrite").parquet(f"{folder}/{name}_wide")
+    P.table_shape(name, spark.read.parquet(f"{folder}/{name}_wide")).write.mode(
+        "overwrite"
+    ).parquet(f"{folder}/{name}_shape")
+    return out
+
+
 def regression_dataset(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Regression features and target, long form, the classic way."""
+    """Regression features and target, long form, the classic way; written
+    with its reports and wide form."""
     m = _modeling(spark, base, cfg, causal=False)
-    return publish(spark, D.regression_dataset(m, cfg), base, "regression_dataset")
+    return _publish_features(spark, base, "regression_dataset", D.regression_features(m, cfg))
 
 
 def regression_dataset_causal(
@@ -371,13 +411,18 @@ def regression_dataset_causal(
 ) -> DataFrame:
     """Regression features and target without leakage or look-ahead."""
     m = _modeling(spark, base, cfg, causal=True)
-    return publish(spark, D.regression_dataset(m, cfg, causal=True), base, "regression_dataset_causal")
+    return publish(
+        spark, D.regression_dataset(m, cfg, causal=True), base, "regression_dataset_causal"
+    )
 
 
 def classification_dataset(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """Direction label and unscaled classification features, long form."""
+    """Direction label and unscaled classification features, long form;
+    written with its reports and wide form."""
     m = _modeling(spark, base, cfg, causal=False)
-    return publish(spark, D.classification_dataset(m, cfg), base, "classification_dataset")
+    return _publish_features(
+        spark, base, "classification_dataset", D.classification_features(m, cfg)
+    )
 
 
 def classification_dataset_causal(

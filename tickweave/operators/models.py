@@ -13,7 +13,6 @@ second-order boosting libraries; the settings otherwise match.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -163,14 +162,3 @@ def ranked_features(importance: DataFrame, k: int = 10, top: bool = True) -> Dat
     ranked = importance.withColumn("rank", F.row_number().over(w).cast("int"))
     return ranked.where(F.col("rank") <= k).select("model", "rank", "feature", "importance")
 
-
-@dataclass(frozen=True)
-class FitSummary:
-    """What a fit saw: row counts, vector length, rounds and the split dates."""
-
-    train_rows: int
-    test_rows: int
-    features: int
-    rounds: int
-    last_train_date: object
-    first_test_date: object

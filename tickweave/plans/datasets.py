@@ -20,7 +20,6 @@ days only, and the scaler is fitted on training days.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -154,10 +153,12 @@ def _daily_features(
     )
 
 
-def _complete_dates(
+def _completeness(
     feats: DataFrame, returns: DataFrame, names: tuple[str, ...], cfg: JobConfig
 ) -> DataFrame:
-    """Dates on which every feature, symbol input and the target are present.
+    """The date-level features with ``incomplete_symbols`` (symbols missing an
+    input that day) and ``complete`` (every feature, symbol input and the
+    target present).
 
     The per-symbol check is one aggregation per date (partial counts are
     combined before the shuffle); its result is bounded by the calendar.
@@ -165,11 +166,22 @@ def _complete_dates(
     bad = F.lit(False)
     for c in (*PANEL_FIELDS, "return_lag1"):
         bad = bad | F.col(c).isNull()
-    per_date = returns.groupBy("date").agg(F.count_if(bad).alias("_bad"))
-    ok = F.col("_bad") == 0
+    per_date = returns.groupBy("date").agg(F.count_if(bad).alias("incomplete_symbols"))
+    ok = F.col("incomplete_symbols") == 0
     for c in ("index_close", "target_return", *cfg.macro_columns, *names):
         ok = ok & F.col(c).isNotNull()
-    return feats.join(per_date, "date").where(ok).drop("_bad")
+    return feats.join(per_date, "date").withColumn("complete", ok)
+
+
+@dataclass(frozen=True)
+class FeatureSet:
+    """A feature dataset (``long``) with the tables its reports are made from:
+    the date-level features before the complete-case drop, and the
+    per-symbol inputs."""
+
+    long: DataFrame
+    before_drop: DataFrame
+    symbol_inputs: DataFrame
 
 
 # The kept-dates table has one row per trading day (bounded by the calendar).
@@ -207,9 +219,9 @@ def _long(
     return daily_long.select(*cols).unionByName(sym.select(*cols))
 
 
-def regression_dataset(
+def regression_features(
     m: Modeling, cfg: JobConfig = DEFAULT, causal: bool = False, n: int = 3
-) -> DataFrame:
+) -> FeatureSet:
     """Regression features and next-day return target, long form.
 
     Nine macro lag and moving-statistic features are z-scored with the
@@ -217,28 +229,46 @@ def regression_dataset(
     """
     feats = _daily_features(m.daily, "regression", cfg, causal, n)
     returns = symbol_returns(m.rows)
-    kept = checkpointed(_complete_dates(feats, returns, REGRESSION_DAILY, cfg))
+    before = checkpointed(_completeness(feats, returns, REGRESSION_DAILY, cfg))
+    kept = before.where(F.col("complete")).drop("incomplete_symbols", "complete")
     fit_on = None
     if causal:
         kept = ordinal_split(kept, cfg.split_fraction)
         fit_on = F.col("split") == "train"
     kept = zscore_columns(kept, REGRESSION_SCALED, fit_on=fit_on)
-    return _long(kept, returns, REGRESSION_DAILY, ("target_return",)).select(
+    long = _long(kept, returns, REGRESSION_DAILY, ("target_return",)).select(
         "date", "feature", "value", "target_return"
     )
+    return FeatureSet(long, before, returns)
 
 
-def classification_dataset(
+def classification_features(
     m: Modeling, cfg: JobConfig = DEFAULT, causal: bool = False, n: int = 3
-) -> DataFrame:
+) -> FeatureSet:
     """Direction label and unscaled classification features, long form."""
     feats = _daily_features(m.daily, "classification", cfg, causal, n)
     feats = feats.withColumn("label", (F.col("target_return") > 0).cast("int"))
     returns = symbol_returns(m.rows)
-    kept = checkpointed(_complete_dates(feats, returns, CLASSIFICATION_DAILY, cfg))
-    return _long(kept, returns, CLASSIFICATION_DAILY, ("target_return", "label")).select(
+    before = checkpointed(_completeness(feats, returns, CLASSIFICATION_DAILY, cfg))
+    kept = before.where(F.col("complete")).drop("incomplete_symbols", "complete")
+    long = _long(kept, returns, CLASSIFICATION_DAILY, ("target_return", "label")).select(
         "date", "feature", "value", "target_return", "label"
     )
+    return FeatureSet(long, before, returns)
+
+
+def regression_dataset(
+    m: Modeling, cfg: JobConfig = DEFAULT, causal: bool = False, n: int = 3
+) -> DataFrame:
+    """The long regression dataset (see ``regression_features``)."""
+    return regression_features(m, cfg, causal, n).long
+
+
+def classification_dataset(
+    m: Modeling, cfg: JobConfig = DEFAULT, causal: bool = False, n: int = 3
+) -> DataFrame:
+    """The long classification dataset (see ``classification_features``)."""
+    return classification_features(m, cfg, causal, n).long
 
 
 def wide_features(long: DataFrame, features: list[str] | None = None) -> DataFrame:
@@ -247,8 +277,3 @@ def wide_features(long: DataFrame, features: list[str] | None = None) -> DataFra
         features = sorted(r[0] for r in long.select("feature").distinct().collect())
     keys = [c for c in long.columns if c not in ("feature", "value")]
     return long.groupBy(*keys).pivot("feature", features).agg(F.first("value"))
-
-
-def split_count(n: int, fraction: float) -> int:
-    """Training rows of a chronological split of ``n`` rows."""
-    return int(math.floor(n * fraction))

@@ -8,7 +8,7 @@ per (date, symbol), shuffled by symbol for per-symbol windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.config import DEFAULT, JobConfig
@@ -86,15 +86,28 @@ def stock_panel(bars: DataFrame, members: DataFrame, cfg: JobConfig = DEFAULT) -
 
     One row per (date, symbol) for every date on which some symbol has a bar
     and every symbol with at least one bar; fields are NULL where the symbol
-    has no bar that day. The date list is a scalar subquery (one small array),
-    exploded per symbol, so no cross join is planned.
+    has no bar that day.
+
+    The date list is a scalar subquery (one small array) exploded per symbol,
+    so no cross join is planned. The grid rows and the bars are unioned and
+    sorted per symbol with a bar before the grid row of its date; a grid row
+    right after a bar of the same date is dropped. That needs one shuffle by
+    symbol, which the per-symbol windows after it reuse, where a join on
+    (symbol, date) would shuffle the bars once more.
     """
     rows = panel_bars(bars, members, cfg)
     calendar = trading_dates(rows)
     grid = rows.select("symbol").distinct().select(
         "symbol", F.explode(calendar.scalar()).alias("date")
     )
-    panel = grid.join(rows, on=["symbol", "date"], how="left")
+    marked = rows.withColumn("_bar", F.lit(1)).unionByName(
+        grid.withColumn("_bar", F.lit(0)), allowMissingColumns=True
+    )
+    w = Window.partitionBy("symbol").orderBy(F.col("date").asc(), F.col("_bar").desc())
+    covered = F.coalesce(F.lag("date").over(w) == F.col("date"), F.lit(False))
+    panel = marked.withColumn("_covered", covered).where(
+        (F.col("_bar") == 1) | ~F.col("_covered")
+    )
     return panel.select("date", "symbol", *PANEL_FIELDS)
 
 
