@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the raw tables."""
+"""Compare a Spark result with the rows of a DuckDB statement run over the raw tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Modeling datasets match their reference SQL on the sample tables."""
+"""Modeling datasets match the DuckDB SQL that states their results on the sample tables."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_duckdb_sql(spark, data_root, name):
     job, sql = CASES[name]
     folders = [f"{data_root}/sf0.01"] + (
         [f"{data_root}/odd"] if os.path.isdir(f"{data_root}/odd") else []

@@ -1,4 +1,4 @@
-"""Scoring of stored forecasts and per-run metrics match their reference SQL."""
+"""Scoring of stored forecasts and per-run metrics match the DuckDB SQL that states their results."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_duckdb_sql(spark, data_root, name):
     job, sql = CASES[name]
     folders = [f"{data_root}/sf0.01"] + (
         [f"{data_root}/odd"] if os.path.isdir(f"{data_root}/odd") else []

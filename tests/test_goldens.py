@@ -180,3 +180,17 @@ def test_chronological_split_sizes(spark, n, train):
     te = [r.date for r in out if r.split == "test"]
     assert len(tr) == train and len(te) == n - train
     assert not tr or max(tr) < min(te)
+
+
+def test_asof_join_with_publication_delay(spark):
+    cfg = DEFAULT
+    cols = cfg.macro_columns
+    values = {dt.date(2024, 5, 1): 2.0, dt.date(2024, 6, 1): 3.0}
+    wide = spark.createDataFrame(
+        [(d, v, v, v, v, v, v) for d, v in values.items()],
+        "date date, " + ", ".join(f"{c} double" for c in cols),
+    )
+    spine = [dt.date(2024, 5, 3), dt.date(2024, 5, 6), dt.date(2024, 6, 3), dt.date(2024, 6, 6)]
+    dates = spark.createDataFrame([(d,) for d in spine], "date date")
+    got = {r.date: r.cpxall for r in M.asof_join(dates, wide, cfg, delay_days=5).collect()}
+    assert [got[d] for d in spine] == [None, 2.0, 2.0, 3.0]

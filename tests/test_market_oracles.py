@@ -1,4 +1,4 @@
-"""Price-side jobs match their reference SQL on the sample tables."""
+"""Price-side jobs match the DuckDB SQL that states their results on the sample tables."""
 
 from __future__ import annotations
 
@@ -47,7 +47,7 @@ def _folders(root: str) -> list[str]:
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_duckdb_sql(spark, data_root, name):
     job, sql = CASES[name]
     for base in _folders(data_root):
         assert_same(job(spark, base), duck(base), sql)

@@ -1,4 +1,4 @@
-"""Profiles, quality reports and the CSV round trip match reference SQL or exact laws."""
+"""Profiles, quality reports and the CSV round trip match DuckDB SQL or exact laws."""
 
 from __future__ import annotations
 
@@ -19,6 +19,8 @@ CASES = {
     "symbol_coverage": (jobs.symbol_coverage, Q.SYMBOL_COVERAGE_SQL),
     "listing_check": (jobs.listing_check, Q.LISTING_CHECK_SQL),
     "csv_round_trip": (jobs.csv_round_trip, L.CLEAN_PRICE_BARS_SQL),
+    "quarantine_summary": (jobs.quarantine_summary, Q.QUARANTINE_SUMMARY_SQL),
+    "macro_release_lags": (jobs.macro_release_lags, Q.MACRO_RELEASE_LAGS_SQL),
 }
 
 
@@ -27,7 +29,7 @@ def _folders(root):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, name):
+def test_matches_duckdb_sql(spark, data_root, name):
     job, sql = CASES[name]
     for base in _folders(data_root):
         assert_same(job(spark, base), duck(base), sql)

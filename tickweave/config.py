@@ -51,6 +51,9 @@ class JobConfig:
     end: dt.date = END
     window: int = 3
     split_fraction: float = 0.8
+    # Days after a macro period's date before its value may be used by the
+    # leak-free (as-of) alignment; 0 uses the period's own date.
+    publication_delay_days: int = 0
     boosting: BoostingSettings = field(default_factory=BoostingSettings)
 
     @property

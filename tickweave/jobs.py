@@ -8,6 +8,9 @@ previous copy, and return the written table read back.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +37,8 @@ from tickweave.sources.tables import read_raw
 
 # ---------------------------------------------------------------- helpers
 
+_LOCKS_GUARD = threading.Lock()
+
 
 def _landed(spark: SparkSession, base: str) -> Landed:
     return landed_tables(spark, base)
@@ -70,8 +75,34 @@ def inputs(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> D.Inputs
     )
 
 
+_MODELING: dict[tuple, D.Modeling] = {}
+_MODELING_LOCKS: dict[tuple, threading.Lock] = {}
+
+
 def _modeling(spark: SparkSession, base: str, cfg: JobConfig, causal: bool) -> D.Modeling:
-    return D.modeling(inputs(spark, base, cfg), cfg, causal)
+    """The modeling table as a written hand-off, built once per process and input.
+
+    Downstream datasets read the written table, which cuts their lineage to
+    the panel and fill windows. The per-date part is aggregated from it (one
+    row per trading day).
+    """
+    lt = _landed(spark, base)
+    key = (id(lt), cfg, causal)
+    with _LOCKS_GUARD:
+        lock = _MODELING_LOCKS.setdefault(key, threading.Lock())
+    with lock:
+        found = _MODELING.get(key)
+        if found is not None:
+            return found
+        name = "modeling_dataset_causal" if causal else "modeling_dataset"
+        built = D.modeling(inputs(spark, base, cfg), cfg, causal)
+        rows = publish(spark, built.rows, base, name, report_nulls=not causal)
+        day_cols = ["index_close", "target_return", *cfg.macro_columns]
+        daily = rows.groupBy("date").agg(*[F.max(c).alias(c) for c in day_cols])
+        daily = publish(spark, daily, base, f"{name}_daily")
+        found = D.Modeling(rows=rows, daily=daily)
+        _MODELING[key] = found
+        return found
 
 
 # ---------------------------------------------------------------- landing
@@ -348,15 +379,14 @@ def standardize(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> Dat
 
 
 def modeling_dataset(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """The gap-free daily modeling table, aligned the classic way."""
-    m = _modeling(spark, base, cfg, causal=False)
-    return publish(spark, m.rows, base, "modeling_dataset", report_nulls=True)
+    """The gap-free daily modeling table, aligned the classic way; written with
+    its missing-value report."""
+    return _modeling(spark, base, cfg, causal=False).rows
 
 
 def modeling_dataset_causal(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """The modeling table without look-ahead."""
-    m = _modeling(spark, base, cfg, causal=True)
-    return publish(spark, m.rows, base, "modeling_dataset_causal")
+    """The modeling table without look-ahead; written."""
+    return _modeling(spark, base, cfg, causal=True).rows
 
 
 def panel_stock_features(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -581,14 +611,26 @@ def direction_timeline(spark: SparkSession, base: str) -> DataFrame:
 
 
 _EXPERIMENTS: dict[tuple, EX.Experiment] = {}
+_EXPERIMENT_LOCKS: dict[tuple, threading.Lock] = {}
 
 
 def experiment(
     spark: SparkSession, base: str, kind: str, causal: bool = False, cfg: JobConfig = DEFAULT
 ) -> EX.Experiment:
-    """Run (once per process and input) and return one experiment's tables."""
+    """Run (once per process and input) and return one experiment's tables.
+
+    Safe to call from several threads: each experiment trains once, and
+    different experiments may train at the same time.
+    """
     lt = _landed(spark, base)
     key = (id(lt), kind, causal, cfg)
+    with _LOCKS_GUARD:
+        lock = _EXPERIMENT_LOCKS.setdefault(key, threading.Lock())
+    with lock:
+        return _experiment(spark, base, kind, causal, cfg, key)
+
+
+def _experiment(spark, base, kind, causal, cfg, key) -> EX.Experiment:
     found = _EXPERIMENTS.get(key)
     if found is not None:
         return found
@@ -711,11 +753,27 @@ def forecast_run(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> Da
         ("modeling_dataset", modeling_dataset(spark, base, cfg)),
         ("modeling_dataset_causal", modeling_dataset_causal(spark, base, cfg)),
     ]
-    for kind in ("regression", "classification"):
-        for causal in (False, True):
-            ex = experiment(spark, base, kind, causal, cfg)
-            name = f"{kind}_experiment" + ("_causal" if causal else "")
-            for table in ("summary", "predictions", "curve", "importance", "top", "bottom"):
-                written.append((f"{name}/{table}", ex.table(spark, table)))
+    # Each boosted-tree fit is a long sequence of small jobs on a small
+    # matrix, so the four fits run side by side from driver threads.
+    runs = [(k, c) for k in ("regression", "classification") for c in (False, True)]
+    with ThreadPoolExecutor(max_workers=len(runs)) as pool:
+        done = list(pool.map(lambda kc: experiment(spark, base, kc[0], kc[1], cfg), runs))
+    for (kind, causal), ex in zip(runs, done):
+        name = f"{kind}_experiment" + ("_causal" if causal else "")
+        for table in ("summary", "predictions", "curve", "importance", "top", "bottom"):
+            written.append((f"{name}/{table}", ex.table(spark, table)))
     counts = [(name, int(df.count())) for name, df in written]
     return spark.createDataFrame(counts, "table string, rows bigint")
+
+
+# ---------------------------------------------------------------- feed monitoring
+
+
+def quarantine_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Quarantined bar keys per broken rule, exchange and fetch day."""
+    return Q.quarantine_summary(_landed(spark, base).all_winners(spark, "price_bars"))
+
+
+def macro_release_lags(spark: SparkSession, base: str) -> DataFrame:
+    """Per macro series: periods, vintages and first-release lag statistics."""
+    return Q.macro_release_lags(read_raw(spark, base, "macro_observations"))

@@ -23,7 +23,7 @@ def bar_quality_report(
     fields, clean date range and trading days missing within it.
 
     ``winners`` is the landed table (clean and quarantined winners with
-    ``rule``); ``calendar`` holds the reference trading dates (the target
+    ``rule``); ``calendar`` holds the trading dates to count against (the target
     index's clean dates).
     """
     raw = clean_doubles(raw_bars)
@@ -155,3 +155,32 @@ def listing_check(bars: DataFrame, listings: DataFrame) -> DataFrame:
         .alias("issue"),
         F.coalesce("listing_count", F.lit(0)).cast("bigint").alias("listing_count"),
     )
+
+
+def quarantine_summary(winners: DataFrame) -> DataFrame:
+    """Quarantined keys per broken rule, exchange and fetch day."""
+    bad = winners.where(F.col("rule").isNotNull())
+    return bad.groupBy(
+        "rule", "exchange", F.to_date(F.col("fetched_at")).alias("fetch_date")
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("keys"))
+
+
+def macro_release_lags(observations: DataFrame) -> DataFrame:
+    """Per series: periods, vintages and the first-release lag in days.
+
+    The first release of a period is its earliest publication; its lag is
+    the number of days from the period's date to that publication. Repeated
+    rows count once. The statistics set the delay of as-of joins from data.
+    """
+    vintages = observations.select("series_id", "date", "realtime_start").distinct()
+    periods = vintages.groupBy("series_id", "date").agg(
+        F.count(F.lit(1)).alias("n"), F.min("realtime_start").alias("first")
+    )
+    lag = F.datediff(F.col("first"), F.col("date"))
+    return periods.groupBy("series_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("periods"),
+        F.sum("n").cast("bigint").alias("vintages"),
+        F.min(lag).cast("int").alias("min_lag_days"),
+        F.median(lag).cast("double").alias("median_lag_days"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+    )

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality and profile jobs, used by the tests."""
+"""DuckDB SQL stating the results for the data-quality and profile jobs, used by the tests."""
 
 from tickweave.sources.landing_sql import CLEAN_BARS_CTE, CLEAN_LEVELS_CTE
 
@@ -82,3 +82,18 @@ FROM clean_bars b LEFT JOIN counts c USING (symbol)
 WHERE NOT EXISTS (
   SELECT 1 FROM listings l WHERE l.symbol = b.symbol AND l.listed_on <= b.date
     AND (l.delisted_on IS NULL OR b.date <= l.delisted_on))"""
+
+QUARANTINE_SUMMARY_SQL = f"""WITH {CLEAN_BARS_CTE}
+SELECT rule, exchange, CAST(fetched_at AS DATE) AS fetch_date, CAST(count(*) AS BIGINT) AS keys
+FROM bars_winner WHERE rule IS NOT NULL GROUP BY ALL"""
+
+MACRO_RELEASE_LAGS_SQL = """WITH v AS (
+  SELECT DISTINCT series_id, date, realtime_start FROM macro_observations
+), p AS (
+  SELECT series_id, date, count(*) AS n, min(realtime_start) AS first FROM v GROUP BY ALL
+)
+SELECT series_id, CAST(count(*) AS BIGINT) AS periods, CAST(sum(n) AS BIGINT) AS vintages,
+  CAST(min(first - date) AS INTEGER) AS min_lag_days,
+  CAST(median(first - date) AS DOUBLE) AS median_lag_days,
+  CAST(max(first - date) AS INTEGER) AS max_lag_days
+FROM p GROUP BY series_id"""

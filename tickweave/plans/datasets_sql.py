@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the modeling datasets, used by the tests.
+"""DuckDB SQL stating the results for the modeling datasets, used by the tests.
 
 The SQL follows the datasets' definitions literally: stock and macro columns
 are filled per symbol, and completeness is checked row by row. The Spark

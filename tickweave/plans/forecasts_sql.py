@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for scoring stored forecasts, used by the tests."""
+"""DuckDB SQL stating the results for scoring stored forecasts, used by the tests."""
 
 from tickweave.sources.landing_sql import CLEAN_LEVELS_CTE
 

@@ -58,18 +58,25 @@ def carry_join(dates: DataFrame, grid: DataFrame, cfg: JobConfig = DEFAULT) -> D
     return W.fill_both_ways(exact_join(dates, grid, cfg), cfg.macro_columns)
 
 
-def asof_join(dates: DataFrame, wide: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
+def asof_join(
+    dates: DataFrame, wide: DataFrame, cfg: JobConfig = DEFAULT, delay_days: int | None = None
+) -> DataFrame:
     """For each of ``dates``, each series' latest non-NULL value dated on or before it.
 
     Days and macro rows are unioned and ordered by date, macro rows first on
     a shared date; a running last-non-NULL then carries values forward, and
     only the day rows are kept. Nothing is filled backward.
+
+    Macro dates mark the start of the observed period, not its release. A
+    publication delay (``delay_days``, default from the settings) makes a
+    value usable only that many days after its date.
     """
     cols = cfg.macro_columns
+    delay = cfg.publication_delay_days if delay_days is None else delay_days
     days = dates.select(
         "date", F.lit(1).alias("_day"), *[F.lit(None).cast("double").alias(c) for c in cols]
     )
-    obs = wide.select("date", F.lit(0).alias("_day"), *cols)
+    obs = wide.select(F.date_add("date", delay).alias("date"), F.lit(0).alias("_day"), *cols)
     both = days.unionByName(obs)
     w = Window.partitionBy().orderBy("date", "_day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow

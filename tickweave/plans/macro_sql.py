@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the macro queries, used by the tests.
+"""DuckDB SQL stating the results for the macro queries, used by the tests.
 
 Parameters are the job's defaults: series POLRATE, CPXALL, JOBLESS, OUTPUTQ,
 YLD10 and MONEYB over 2015-08-01 to 2024-12-31 (both inclusive), target index

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the price-side queries, used by the tests.
+"""DuckDB SQL stating the results for the price-side queries, used by the tests.
 
 Parameters are the job's defaults: target index TCX100, bars and index
 levels from 2015-08-01 (inclusive) to 2024-12-31 (exclusive).

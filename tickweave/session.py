@@ -1,8 +1,10 @@
 """Session helpers: the shared work folder and a session builder for the CLI.
 
-Landed tables, checkpoints, saved models and written reports go below the
-folder the cluster names in ``spark.checkpoint.dir``. Only a local session
-without that setting gets a fresh folder of its own.
+Checkpoints go below the folder the cluster names in ``spark.checkpoint.dir``;
+only a local session without that setting gets a fresh folder of its own.
+Landed tables, datasets, saved models and reports go below the output root:
+``tickweave.output.dir`` when set, else a folder of the Spark application
+inside the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -16,6 +18,14 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where there is none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for written tables and checkpoints.
 
@@ -25,30 +35,47 @@ def work_dir(spark: SparkSession) -> str:
     is an error: a machine-local folder would not be visible to executors.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        sc = spark.sparkContext
+    sc = _context(spark)
+    if not current and sc is not None:
         current = sc.getCheckpointDir()
-        if not current:
-            if not sc.master.startswith("local"):
-                raise RuntimeError(
-                    f"set {CHECKPOINT_CONF} to a shared folder before running jobs"
-                )
-            current = tempfile.mkdtemp(prefix="tickweave-")
+    if not current:
+        if sc is None or not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
+        current = tempfile.mkdtemp(prefix="tickweave-")
+    if spark.conf.get(CHECKPOINT_CONF, None) != current:
         spark.conf.set(CHECKPOINT_CONF, current)
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
+    if sc is not None and not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
     return current.rstrip("/")
 
 
+OUTPUT_CONF = "tickweave.output.dir"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Root folder of written tables.
+
+    ``tickweave.output.dir`` names a stable location whose tables each run
+    replaces. Without it, tables go below the shared work folder in a folder
+    of this Spark application, so concurrent applications never write the
+    same files.
+    """
+    root = spark.conf.get(OUTPUT_CONF, None)
+    if root:
+        return root.rstrip("/")
+    app = spark.conf.get("spark.app.id", None) or "session"
+    return f"{work_dir(spark)}/tickweave/{app}"
+
+
 def area(spark: SparkSession, source_dir: str, *parts: str) -> str:
-    """A folder under the work folder for tables derived from ``source_dir``.
+    """A folder below the output root for tables derived from ``source_dir``.
 
     Tables of different inputs never share a folder, so lazily read results of
     one input stay valid while another input is processed.
     """
     tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    return "/".join([work_dir(spark), "tickweave", tag, *parts])
+    work_dir(spark)
+    return "/".join([output_root(spark), tag, *parts])
 
 
 def build_session(app_name: str = "tickweave", master: str | None = None) -> SparkSession:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for landed tables, used by the tests.
+"""DuckDB SQL stating the results for landed tables, used by the tests.
 
 Each constant is a complete query over the raw tables registered as views
 under their own names. The ``*_CTE`` constants are common table expressions
