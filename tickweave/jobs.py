@@ -95,7 +95,7 @@ def _modeling(spark: SparkSession, base: str, cfg: JobConfig, causal: bool) -> D
         if found is not None:
             return found
         name = "modeling_dataset_causal" if causal else "modeling_dataset"
-        built = D.modeling(inputs(spark, base, cfg), cfg, causal)
+        built = D.modeling(inputs(spark, base, cfg), cfg, causal, panel=_panel(spark, base, cfg))
         rows = publish(spark, built.rows, base, name, report_nulls=not causal)
         day_cols = ["index_close", "target_return", *cfg.macro_columns]
         daily = rows.groupBy("date").agg(*[F.max(c).alias(c) for c in day_cols])
@@ -179,30 +179,48 @@ def value_range(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> Dat
     return K.value_range(K.index_target(inputs(spark, base, cfg).levels, cfg))
 
 
+_PANELS: dict[tuple, DataFrame] = {}
+_PANEL_LOCKS: dict[tuple, threading.Lock] = {}
+
+
 def _panel(spark: SparkSession, base: str, cfg: JobConfig) -> DataFrame:
-    inp = inputs(spark, base, cfg)
-    return K.stock_panel(inp.bars, inp.members, cfg)
+    """The price panel as a written hand-off, built once per process and input,
+    with its missing-value reports and its wide form written beside it."""
+    lt = _landed(spark, base)
+    key = (id(lt), cfg)
+    with _LOCKS_GUARD:
+        lock = _PANEL_LOCKS.setdefault(key, threading.Lock())
+    with lock:
+        found = _PANELS.get(key)
+        if found is not None:
+            return found
+        inp = inputs(spark, base, cfg)
+        out = publish(
+            spark, K.stock_panel(inp.bars, inp.members, cfg), base, "stock_panel", report_nulls=True
+        )
+        folder = area(spark, base, "datasets")
+        K.null_cells(out).write.mode("overwrite").parquet(f"{folder}/stock_panel_missing_cells")
+        K.widen_panel(out).write.mode("overwrite").parquet(f"{folder}/stock_panel_wide")
+        _PANELS[key] = out
+        return out
 
 
 def stock_panel(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Price panel of the requested symbols on the union of their dates;
     written with its missing-value reports and its wide form."""
-    out = publish(spark, _panel(spark, base, cfg), base, "stock_panel", report_nulls=True)
-    folder = area(spark, base, "datasets")
-    K.null_cells(out).write.mode("overwrite").parquet(f"{folder}/stock_panel_missing_cells")
-    K.widen_panel(out).write.mode("overwrite").parquet(f"{folder}/stock_panel_wide")
-    return out
+    return _panel(spark, base, cfg)
 
 
 def widen_panel(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """The price panel pivoted to one row per date and a column per symbol and field."""
-    return K.widen_panel(_panel(spark, base, cfg))
+    _panel(spark, base, cfg)
+    return spark.read.parquet(area(spark, base, "datasets", "stock_panel_wide"))
 
 
 def target_spine(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Panel rows on target days with the index close and target attached."""
     inp = inputs(spark, base, cfg)
-    spine = K.target_spine(K.stock_panel(inp.bars, inp.members, cfg), K.index_target(inp.levels, cfg))
+    spine = K.target_spine(_panel(spark, base, cfg), K.index_target(inp.levels, cfg))
     out = publish(spark, spine, base, "target_spine")
     P.table_shape("target_spine", out).write.mode("overwrite").parquet(
         area(spark, base, "datasets", "target_spine_shape")

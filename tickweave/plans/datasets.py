@@ -53,9 +53,19 @@ class Modeling:
     daily: DataFrame
 
 
-def modeling(inputs: Inputs, cfg: JobConfig = DEFAULT, causal: bool = False) -> Modeling:
-    """Build the modeling table, classic or causal."""
-    panel = stock_panel(inputs.bars, inputs.members, cfg)
+def modeling(
+    inputs: Inputs,
+    cfg: JobConfig = DEFAULT,
+    causal: bool = False,
+    panel: DataFrame | None = None,
+) -> Modeling:
+    """Build the modeling table, classic or causal.
+
+    ``panel`` is an already built price panel (for example the written one);
+    without it the panel is built from the inputs.
+    """
+    if panel is None:
+        panel = stock_panel(inputs.bars, inputs.members, cfg)
     target = index_target(inputs.levels, cfg)
     spine = target_spine(panel, target)
     spine_dates = spine.select("date").distinct()

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,7 @@ class Landed:
 
 
 _LANDED: dict[tuple, Landed] = {}
+_LOCK = threading.Lock()
 
 
 def _fingerprint(base_dir: str, names: tuple[str, ...]) -> tuple:
@@ -71,14 +74,19 @@ def landed_tables(spark: SparkSession, base_dir: str) -> Landed:
     """Land the raw tables of ``base_dir`` (once per process) and return their paths."""
     names = tuple(landing.SPECS)
     key = (id(spark), _fingerprint(base_dir, names))
-    found = _LANDED.get(key)
-    if found is not None:
-        return found
-    paths = {}
-    for name in names:
-        path = area(spark, base_dir, "landed", name)
-        landing.land(read_raw(spark, base_dir, name), landing.SPECS[name], path)
-        paths[name] = path
+    with _LOCK:
+        return _LANDED.get(key) or _land_all(spark, base_dir, names, key)
+
+
+def _land_all(spark: SparkSession, base_dir: str, names: tuple[str, ...], key: tuple) -> Landed:
+    paths = {name: area(spark, base_dir, "landed", name) for name in names}
+
+    def land_one(name: str) -> None:
+        landing.land(read_raw(spark, base_dir, name), landing.SPECS[name], paths[name])
+
+    # The tables land independently, so their jobs are submitted side by side.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        list(pool.map(land_one, names))
     found = Landed(base_dir, paths)
     _LANDED[key] = found
     return found
