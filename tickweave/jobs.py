@@ -2,8 +2,11 @@
 
 Every function lands the raw tables (once per process), builds its result as
 a DataFrame plan over the landed tables and returns it. Functions whose job
-writes a dataset write it below the shared work folder, replacing the
-previous copy, and return the written table read back.
+writes a dataset write it below the output root (see ``tickweave.session``),
+replacing the previous copy, and return the written table read back. The
+price panel, the modeling tables and the experiments are written once per
+process and input and read back by the jobs that build on them, as a
+pipeline hands tables from step to step.
 """
 
 from __future__ import annotations
@@ -16,12 +19,12 @@ from pyspark.sql import functions as F
 
 from tickweave.config import DEFAULT, JobConfig
 from tickweave.functions.columns import ratio_change
+from tickweave.operators import models as ML
 from tickweave.operators import profile as P
 from tickweave.operators import quality as Q
 from tickweave.operators import split as S
 from tickweave.operators import windows as W
 from tickweave.operators.scaling import zscore_columns
-from tickweave.operators import models as ML
 from tickweave.plans import datasets as D
 from tickweave.plans import experiments as EX
 from tickweave.plans import forecasts as FC

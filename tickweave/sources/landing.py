@@ -152,14 +152,25 @@ def land(raw: DataFrame, spec: LandingSpec, path: str) -> None:
     write_landed(winners(raw, spec), path)
 
 
-def read_landed(spark: SparkSession, path: str, spec: LandingSpec) -> DataFrame:
-    """All winners of a landed table, clean and quarantined, with ``rule``."""
-    return spark.read.parquet(path).select(*spec.columns, "rule")
+def read_landed(
+    spark: SparkSession, path: str, spec: LandingSpec, months: Sequence | None = None
+) -> DataFrame:
+    """All winners of a landed table, clean and quarantined, with ``rule``.
+
+    ``months`` (first days of months) restricts the read to those month
+    partitions, so other months' files are never listed or opened.
+    """
+    df = spark.read.parquet(path)
+    if months is not None:
+        df = df.where(F.col(PARTITION).isin(list(months)))
+    return df.select(*spec.columns, "rule")
 
 
-def read_clean(spark: SparkSession, path: str, spec: LandingSpec) -> DataFrame:
-    """The clean rows of a landed table."""
-    return clean_view(read_landed(spark, path, spec), spec)
+def read_clean(
+    spark: SparkSession, path: str, spec: LandingSpec, months: Sequence | None = None
+) -> DataFrame:
+    """The clean rows of a landed table (optionally of some months only)."""
+    return clean_view(read_landed(spark, path, spec, months), spec)
 
 
 def merge_into(

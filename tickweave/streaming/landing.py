@@ -137,10 +137,9 @@ def start_scoring(
         if not months:
             return
         try:
-            kept = landing.read_clean(spark, forecasts_path, fspec)
+            kept = landing.read_clean(spark, forecasts_path, fspec, sorted(months))
         except AnalysisException:
             return
-        kept = kept.where(month_start("date").isin(sorted(months)))
         state = scored_state(kept, clean_levels).withColumn(landing.PARTITION, month_start("date"))
         (
             state.write.mode("overwrite")
