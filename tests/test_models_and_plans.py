@@ -94,3 +94,17 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, sf001, job):
     plan = _plan(job(spark, sf001))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
+
+
+def test_forecast_run_writes_every_table(spark, sf001):
+    cfg = JobConfig(boosting=BoostingSettings(rounds=5))
+    rows = {r.table: r.rows for r in jobs.forecast_run(spark, sf001, cfg).collect()}
+    assert rows["ingest_price_bars"] > 0 and rows["modeling_dataset"] > 0
+    for kind in ("regression", "classification"):
+        for suffix in ("", "_causal"):
+            name = f"{kind}_experiment{suffix}"
+            assert rows[f"{name}/summary"] == 1
+            assert rows[f"{name}/curve"] == 5
+            assert rows[f"{name}/predictions"] > 0
+    best = {r.model: r for r in jobs.best_iteration(spark, sf001, cfg).collect()}
+    assert set(best) == {"regression", "classification"}

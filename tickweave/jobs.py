@@ -697,9 +697,12 @@ def predict_direction(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT)
 
 
 def _both(spark: SparkSession, base: str, name: str, cfg: JobConfig) -> DataFrame:
-    reg = experiment(spark, base, "regression", cfg=cfg).table(spark, name)
-    cls = experiment(spark, base, "classification", cfg=cfg).table(spark, name)
-    return reg.unionByName(cls)
+    """Table ``name`` of both classic experiments, which train side by side."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        reg, cls = pool.map(
+            lambda kind: experiment(spark, base, kind, cfg=cfg), ("regression", "classification")
+        )
+    return reg.table(spark, name).unionByName(cls.table(spark, name))
 
 
 def learning_curve(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
