@@ -108,3 +108,15 @@ def test_forecast_run_writes_every_table(spark, sf001):
             assert rows[f"{name}/predictions"] > 0
     best = {r.model: r for r in jobs.best_iteration(spark, sf001, cfg).collect()}
     assert set(best) == {"regression", "classification"}
+
+
+def test_other_settings_leave_earlier_tables_readable(spark, sf001):
+    panel = jobs.stock_panel(spark, sf001)
+    modeling = jobs.modeling_dataset(spark, sf001)
+    expected = (panel.count(), modeling.count())
+    # Another window changes the datasets; other model settings change only the fits.
+    jobs.stock_panel(spark, sf001, JobConfig(window=5))
+    jobs.modeling_dataset(spark, sf001, JobConfig(window=5))
+    jobs.modeling_dataset(spark, sf001, JobConfig(boosting=BoostingSettings(rounds=5)))
+    assert (panel.count(), modeling.count()) == expected
+    assert jobs.stock_panel(spark, sf001, JobConfig(boosting=BoostingSettings(rounds=5))) is panel

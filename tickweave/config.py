@@ -8,7 +8,8 @@ rolling window length, the split fraction and the boosted-tree settings.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+import hashlib
+from dataclasses import dataclass, field, replace
 
 # Macro series used as model inputs, in the order their columns appear.
 MODEL_SERIES = ("POLRATE", "CPXALL", "JOBLESS", "OUTPUTQ", "YLD10", "MONEYB")
@@ -63,3 +64,17 @@ class JobConfig:
 
 
 DEFAULT = JobConfig()
+
+
+def data_settings(cfg: JobConfig) -> JobConfig:
+    """The part of ``cfg`` that decides the datasets (everything but the models)."""
+    return replace(cfg, boosting=BoostingSettings())
+
+
+def settings_folder(prefix: str, cfg: JobConfig, default: JobConfig = DEFAULT) -> str:
+    """Folder name for tables built with ``cfg``: ``prefix`` for the default
+    settings, else ``prefix`` tagged with a digest of the settings, so runs
+    with different settings never replace each other's tables."""
+    if cfg == default:
+        return prefix
+    return f"{prefix}-{hashlib.sha1(repr(cfg).encode()).hexdigest()[:10]}"

@@ -17,7 +17,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.config import DEFAULT, JobConfig
+from tickweave.config import DEFAULT, JobConfig, data_settings, settings_folder
 from tickweave.functions.columns import ratio_change
 from tickweave.operators import models as ML
 from tickweave.operators import profile as P
@@ -47,11 +47,18 @@ def _landed(spark: SparkSession, base: str) -> Landed:
     return landed_tables(spark, base)
 
 
+def dataset_dir(spark: SparkSession, base: str, cfg: JobConfig, *parts: str) -> str:
+    """Folder of datasets built from ``base`` with the data settings of ``cfg``."""
+    folder = settings_folder("datasets", data_settings(cfg), data_settings(DEFAULT))
+    return area(spark, base, folder, *parts)
+
+
 def publish(
     spark: SparkSession,
     df: DataFrame,
     base: str,
     name: str,
+    cfg: JobConfig = DEFAULT,
     report_nulls: bool = False,
 ) -> DataFrame:
     """Write ``df`` as dataset ``name`` (replacing it) and return it read back.
@@ -59,7 +66,7 @@ def publish(
     With ``report_nulls`` a table of missing values per column is written
     beside it, from the written copy.
     """
-    path = area(spark, base, "datasets", name)
+    path = dataset_dir(spark, base, cfg, name)
     df.write.mode("overwrite").parquet(path)
     out = spark.read.parquet(path)
     if report_nulls:
@@ -90,7 +97,7 @@ def _modeling(spark: SparkSession, base: str, cfg: JobConfig, causal: bool) -> D
     row per trading day).
     """
     lt = _landed(spark, base)
-    key = (id(lt), cfg, causal)
+    key = (id(lt), data_settings(cfg), causal)
     with _LOCKS_GUARD:
         lock = _MODELING_LOCKS.setdefault(key, threading.Lock())
     with lock:
@@ -99,10 +106,10 @@ def _modeling(spark: SparkSession, base: str, cfg: JobConfig, causal: bool) -> D
             return found
         name = "modeling_dataset_causal" if causal else "modeling_dataset"
         built = D.modeling(inputs(spark, base, cfg), cfg, causal, panel=_panel(spark, base, cfg))
-        rows = publish(spark, built.rows, base, name, report_nulls=not causal)
+        rows = publish(spark, built.rows, base, name, cfg, report_nulls=not causal)
         day_cols = ["index_close", "target_return", *cfg.macro_columns]
         daily = rows.groupBy("date").agg(*[F.max(c).alias(c) for c in day_cols])
-        daily = publish(spark, daily, base, f"{name}_daily")
+        daily = publish(spark, daily, base, f"{name}_daily", cfg)
         found = D.Modeling(rows=rows, daily=daily)
         _MODELING[key] = found
         return found
@@ -162,9 +169,9 @@ def index_target(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> Da
         (F.col("date") >= F.lit(cfg.start)) & (F.col("date") < F.lit(cfg.end))
     )
     P.null_counts(scanned).write.mode("overwrite").parquet(
-        area(spark, base, "datasets", "index_levels_nulls")
+        dataset_dir(spark, base, cfg, "index_levels_nulls")
     )
-    return publish(spark, K.index_target(levels, cfg), base, "index_target")
+    return publish(spark, K.index_target(levels, cfg), base, "index_target", cfg)
 
 
 def direction_label(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -190,7 +197,7 @@ def _panel(spark: SparkSession, base: str, cfg: JobConfig) -> DataFrame:
     """The price panel as a written hand-off, built once per process and input,
     with its missing-value reports and its wide form written beside it."""
     lt = _landed(spark, base)
-    key = (id(lt), cfg)
+    key = (id(lt), data_settings(cfg))
     with _LOCKS_GUARD:
         lock = _PANEL_LOCKS.setdefault(key, threading.Lock())
     with lock:
@@ -199,9 +206,14 @@ def _panel(spark: SparkSession, base: str, cfg: JobConfig) -> DataFrame:
             return found
         inp = inputs(spark, base, cfg)
         out = publish(
-            spark, K.stock_panel(inp.bars, inp.members, cfg), base, "stock_panel", report_nulls=True
+            spark,
+            K.stock_panel(inp.bars, inp.members, cfg),
+            base,
+            "stock_panel",
+            cfg,
+            report_nulls=True,
         )
-        folder = area(spark, base, "datasets")
+        folder = dataset_dir(spark, base, cfg)
         K.null_cells(out).write.mode("overwrite").parquet(f"{folder}/stock_panel_missing_cells")
         K.widen_panel(out).write.mode("overwrite").parquet(f"{folder}/stock_panel_wide")
         _PANELS[key] = out
@@ -217,16 +229,16 @@ def stock_panel(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> Dat
 def widen_panel(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """The price panel pivoted to one row per date and a column per symbol and field."""
     _panel(spark, base, cfg)
-    return spark.read.parquet(area(spark, base, "datasets", "stock_panel_wide"))
+    return spark.read.parquet(dataset_dir(spark, base, cfg, "stock_panel_wide"))
 
 
 def target_spine(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Panel rows on target days with the index close and target attached."""
     inp = inputs(spark, base, cfg)
     spine = K.target_spine(_panel(spark, base, cfg), K.index_target(inp.levels, cfg))
-    out = publish(spark, spine, base, "target_spine")
+    out = publish(spark, spine, base, "target_spine", cfg)
     P.table_shape("target_spine", out).write.mode("overwrite").parquet(
-        area(spark, base, "datasets", "target_spine_shape")
+        dataset_dir(spark, base, cfg, "target_spine_shape")
     )
     return out
 
@@ -350,9 +362,9 @@ def macro_grid(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> Data
     and after filling."""
     wide = M.macro_wide(_macro_rows(spark, base, cfg), cfg)
     P.null_counts(wide).write.mode("overwrite").parquet(
-        area(spark, base, "datasets", "macro_grid_nulls_before")
+        dataset_dir(spark, base, cfg, "macro_grid_nulls_before")
     )
-    return publish(spark, M.macro_grid(wide, cfg), base, "macro_grid", report_nulls=True)
+    return publish(spark, M.macro_grid(wide, cfg), base, "macro_grid", cfg, report_nulls=True)
 
 
 def missing_timeline(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -422,7 +434,9 @@ def macro_daily_features(spark: SparkSession, base: str, cfg: JobConfig = DEFAUL
     return D.macro_daily_features(m.daily, cfg)
 
 
-def _publish_features(spark: SparkSession, base: str, name: str, fs: D.FeatureSet) -> DataFrame:
+def _publish_features(
+    spark: SparkSession, base: str, name: str, fs: D.FeatureSet, cfg: JobConfig
+) -> DataFrame:
     """Write a feature dataset with its reports.
 
     Beside the long table: missing values per date-level column and per
@@ -430,8 +444,8 @@ def _publish_features(spark: SparkSession, base: str, name: str, fs: D.FeatureSe
     removes, the wide form (one row per date, one column per feature) and the
     wide form's shape.
     """
-    out = publish(spark, fs.long, base, name)
-    folder = area(spark, base, "datasets")
+    out = publish(spark, fs.long, base, name, cfg)
+    folder = dataset_dir(spark, base, cfg)
     before = fs.before_drop.drop("complete", "incomplete_symbols")
     P.null_counts(before).write.mode("overwrite").parquet(f"{folder}/{name}_nulls_before_drop")
     inputs_ = [*K.PANEL_FIELDS, "return_lag1"]
@@ -454,7 +468,9 @@ def regression_dataset(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT)
     """Regression features and target, long form, the classic way; written
     with its reports and wide form."""
     m = _modeling(spark, base, cfg, causal=False)
-    return _publish_features(spark, base, "regression_dataset", D.regression_features(m, cfg))
+    return _publish_features(
+        spark, base, "regression_dataset", D.regression_features(m, cfg), cfg
+    )
 
 
 def regression_dataset_causal(
@@ -463,7 +479,7 @@ def regression_dataset_causal(
     """Regression features and target without leakage or look-ahead."""
     m = _modeling(spark, base, cfg, causal=True)
     return publish(
-        spark, D.regression_dataset(m, cfg, causal=True), base, "regression_dataset_causal"
+        spark, D.regression_dataset(m, cfg, causal=True), base, "regression_dataset_causal", cfg
     )
 
 
@@ -472,7 +488,7 @@ def classification_dataset(spark: SparkSession, base: str, cfg: JobConfig = DEFA
     written with its reports and wide form."""
     m = _modeling(spark, base, cfg, causal=False)
     return _publish_features(
-        spark, base, "classification_dataset", D.classification_features(m, cfg)
+        spark, base, "classification_dataset", D.classification_features(m, cfg), cfg
     )
 
 
@@ -482,7 +498,11 @@ def classification_dataset_causal(
     """Direction label and classification features without look-ahead."""
     m = _modeling(spark, base, cfg, causal=True)
     return publish(
-        spark, D.classification_dataset(m, cfg, causal=True), base, "classification_dataset_causal"
+        spark,
+        D.classification_dataset(m, cfg, causal=True),
+        base,
+        "classification_dataset_causal",
+        cfg,
     )
 
 
@@ -666,7 +686,8 @@ def _experiment(spark, base, kind, causal, cfg, key) -> EX.Experiment:
             else classification_dataset(spark, base, cfg)
         )
     name = f"{kind}_causal" if causal else kind
-    found = EX.run_experiment(spark, long, kind, area(spark, base, "experiments", name), cfg)
+    folder = area(spark, base, settings_folder("experiments", cfg), name)
+    found = EX.run_experiment(spark, long, kind, folder, cfg)
     _EXPERIMENTS[key] = found
     return found
 

@@ -1,8 +1,11 @@
 """Scoring stored forecasts against realised index returns.
 
-Forecast runs grow with the data; index levels are bounded by the calendar
-(a few indexes, one row per trading day), so the realised-return table is a
-broadcast join side. Per-run metrics are aggregations keyed by ``run_id``.
+Forecast runs grow with the data, and so does the realised-return table (one
+row per index and trading day), so it joins without a broadcast hint: Spark
+broadcasts it while its estimated size is below
+``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides by
+(index_id, date) beyond that. Per-run metrics are aggregations keyed by
+``run_id``.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ def scored_forecasts(forecasts: DataFrame, levels: DataFrame) -> DataFrame:
         F.col("predicted_return").isNotNull() & F.col("prob_up").isNotNull()
     )
     actual = realised_returns(levels)
-    joined = kept.join(F.broadcast(actual), ["index_id", "date"])
+    joined = kept.join(actual, ["index_id", "date"])
     return joined.select(
         "run_id",
         "index_id",
@@ -58,7 +61,8 @@ def predicted_vs_actual(scored: DataFrame, levels: DataFrame) -> DataFrame:
     """Forecast and realised pairs with the identity line's end points per index.
 
     The end points are the smallest and largest realised return of the run's
-    index over all its dates, not only the run's dates.
+    index over all its dates, not only the run's dates. They have one row per
+    index, so they are broadcast.
     """
     ends = realised_returns(levels).groupBy("index_id").agg(
         F.min("actual").alias("line_min"), F.max("actual").alias("line_max")

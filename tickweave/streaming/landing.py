@@ -61,7 +61,8 @@ def scored_state(forecasts: DataFrame, levels: DataFrame) -> DataFrame:
     """Every kept forecast with its score, or ``scored = false`` while it cannot
     be scored yet (no realised return or a NULL forecast)."""
     actual = FC.realised_returns(levels)
-    joined = forecasts.join(F.broadcast(actual), ["index_id", "date"], "left")
+    # One row per index and trading day: Spark picks broadcast or shuffle by size.
+    joined = forecasts.join(actual, ["index_id", "date"], "left")
     ok = (
         F.col("actual").isNotNull()
         & F.col("predicted_return").isNotNull()
