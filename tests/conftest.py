@@ -7,7 +7,6 @@ table folders; tests that need it fail fast when it is unset.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,7 +14,6 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tickweave-test-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("tickweave-tests")
@@ -27,10 +25,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    # Use the configured checkpoint folder; only a session without one gets
-    # a scratch folder of its own.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 

@@ -29,23 +29,19 @@ def _context(spark: SparkSession):
 def work_dir(spark: SparkSession) -> str:
     """Return the shared folder for written tables and checkpoints.
 
-    The folder comes from ``spark.checkpoint.dir``. When it is unset and the
-    session runs in local mode, a new folder is made once and recorded in the
-    session, so every later call agrees. A cluster session without the setting
-    is an error: a machine-local folder would not be visible to executors.
+    The folder comes from ``spark.checkpoint.dir``, else from the context's
+    own checkpoint folder. When neither is set and the session runs in local
+    mode, a new folder is made once and set on the context, so every later
+    call agrees. A cluster session without either is an error: a machine-local
+    folder would not be visible to executors.
     """
-    current = spark.conf.get(CHECKPOINT_CONF, None)
     sc = _context(spark)
-    if not current and sc is not None:
-        current = sc.getCheckpointDir()
-    if not current:
-        if sc is None or not sc.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
-        current = tempfile.mkdtemp(prefix="tickweave-")
-    if spark.conf.get(CHECKPOINT_CONF, None) != current:
-        spark.conf.set(CHECKPOINT_CONF, current)
+    current = spark.conf.get(CHECKPOINT_CONF, None) or (sc and sc.getCheckpointDir())
+    if not current and (sc is None or not sc.master.startswith("local")):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
     if sc is not None and not sc.getCheckpointDir():
-        sc.setCheckpointDir(current)
+        sc.setCheckpointDir(current or tempfile.mkdtemp(prefix="tickweave-"))
+        current = current or sc.getCheckpointDir()
     return current.rstrip("/")
 
 
