@@ -9,6 +9,7 @@ pair is left, the surviving symbols are the tokens.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -141,3 +142,13 @@ def token_counts(docs: DataFrame, vocabulary: str, limit: int = 1024) -> DataFra
 
     counted = texts(docs).mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def tokens_of_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Token counts of the documents of a table folder.
+
+    The vocabulary defaults to ``byte_bpe_50k.json`` in the folder that the
+    environment variable TOKENIZER_DIR names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts(read_table(spark, tables_dir, "documents"), vocabulary)
