@@ -8,6 +8,8 @@ put together again in its old order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +24,16 @@ def line_key(line: Column) -> Column:
     return F.translate(F.btrim(line, F.lit(WHITE_SPACE)), UPPER, LOWER)
 
 
-def lines_without_repeats(docs: DataFrame, min_documents: int = 2, min_chars: int = 10) -> DataFrame:
+def lines_without_repeats(
+    docs: DataFrame, min_documents: int = 2, min_chars: int = 10, others: Sequence[str] = ()
+) -> DataFrame:
     """Drop lines whose key is found in at least ``min_documents`` documents.
 
     Keys shorter than ``min_chars`` code points are never dropped. The document
     of the smallest id that holds a key keeps all its lines of that key. Returns
     one row per input row: ``doc_id``, ``text`` (lines that stay, joined by line
-    feeds), ``n_lines`` (before dropping) and ``n_dropped``.
+    feeds), ``n_lines`` (before dropping), ``n_dropped``, and the columns of
+    ``docs`` named in ``others``.
 
     A null or empty text is one empty line. Repeated rows of an id are one
     document and get the same result. A row without an id loses no line and takes
@@ -51,7 +56,8 @@ def lines_without_repeats(docs: DataFrame, min_documents: int = 2, min_chars: in
         .select("key", "owner")
     )
     drops = keys.join(repeated, "key").where("doc_id != owner").groupBy("doc_id").agg(F.collect_set("at").alias("drops"))
-    joined = texts(docs).join(drops, "doc_id", "left").withColumn("lines", lines)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct(F.lit(0), *others).alias("others"))
+    joined = rows.join(drops, "doc_id", "left").withColumn("lines", lines)
     places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "drops")
     return joined.select(
         "doc_id",
@@ -60,6 +66,7 @@ def lines_without_repeats(docs: DataFrame, min_documents: int = 2, min_chars: in
         .alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("drops"), F.lit(0)).cast("long").alias("n_dropped"),
+        *(F.col("others")[name].alias(name) for name in others),
     )
 
 

@@ -95,8 +95,9 @@ class Words:
         return np.diff(self.first)
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    ink = ~WHITE[data]
+def words(data: np.ndarray, offsets: np.ndarray, white: np.ndarray = WHITE) -> Words:
+    """The texts' words; ``white`` marks the bytes that part them."""
+    ink = ~white[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.concatenate(([False], ink[:-1])) if len(data) else ink
