@@ -3,19 +3,24 @@
 Each document's set of shingle hashes is cut into equal ranges and the smallest
 hash of every range kept (one-permutation hashing). An empty range borrows the
 value of a range drawn for it at random (optimal densification). Bands of the
-resulting signature are the buckets. Buckets give star-shaped candidate edges: a
-few centres against the other members. Candidates count as links only after
-their full shingle sets have been compared.
-
-A star can miss a link between two of its rays, so buckets whose members are
-not all in one component get more centres, four times as many in every round,
-until all members in different components have met.
+resulting signature are the buckets. Buckets give star-shaped candidate edges: one centre
+against the other members. Candidates count as links only after their full
+shingle sets have been compared.
+
+The first centre of a bucket is its most central member, the one that shares
+buckets with the most documents; in a family of edited copies that is the text
+nearest to all others. A star can miss a link between two of its rays, so
+buckets whose members are not all in one component are searched again: small
+ones completely, larger ones with a new centre in every round, as long as rounds
+find links. As every band has its own centre, a document then meets many members
+of its family, yet the number of pairs grows only in proportion to the documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +33,8 @@ from tickweave.llm.text_arrays import mix, random_table, shingle_hashes, span_ha
 
 BANDS, ROWS = 42, 6
 SLOTS = BANDS * ROWS
+#: Buckets of up to so many documents are searched completely.
+SMALL = 8
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -119,36 +126,36 @@ def similar_pairs(members: DataFrame, docs: DataFrame, size: int, similarity: tu
     above, below = similarity
     spark = members.sparkSession
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(sizes, "bucket"), "bucket-members")
-    candidates = stored(texts(docs).join(members.selectExpr("doc AS doc_id").distinct(), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
+    members = members.join(sizes, "bucket")
+    members = stored(members.join(members.groupBy("doc").agg(F.sum("size").alias("met")), "doc"), "bucket-members")
+    ids = members.selectExpr("doc AS doc_id").distinct()
+    candidates = stored(texts(docs).join(ids, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
     found = spark.createDataFrame([], "node long, component long")
-    edges = met = spark.createDataFrame([], "a long, b long")
-    centres = 1
-    while True:
+    edges = tested = spark.createDataFrame([], "a long, b long")
+    for turn in count():
         rows = members.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
         open_ = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rows = rows.join(open_.select("bucket"), "bucket")
-        if centres == 1:
-            first = rows.groupBy("bucket").agg(F.min("doc").alias("doc"))
-            chosen = first.join(rows, ["bucket", "doc"])
-        else:
-            chosen = rows.where(F.pmod(F.xxhash64("doc", F.lit(centres)), F.col("size")) < centres)
+        rows = rows.where(F.col("size") > (SMALL if turn > 1 else 1)).join(open_.select("bucket"), "bucket")
+        order = F.struct("met", -F.col("doc")) if turn == 0 else F.struct(F.xxhash64("doc", "bucket", F.lit(turn)), "doc")
+        star = F.struct(order.alias("order"), "doc", "n", "component")
+        chosen = rows.groupBy("bucket").agg(F.max(star).alias("star")).select("bucket", "star.doc", "star.n", "star.component")
+        if turn == 1:
+            chosen = chosen.union(rows.where(F.col("size") <= SMALL).select(chosen.columns)).distinct()
         one, two = (x.selectExpr("bucket", f"doc AS {d}", f"n AS n_{d}", f"component AS of_{d}") for x, d in ((chosen, "a"), (rows, "b")))
         pairs = (
             one.join(two, "bucket")
             .where((F.col("of_a") != F.col("of_b")) & (below * F.least("n_a", "n_b") >= above * F.greatest("n_a", "n_b")))
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()
-            .join(met, ["a", "b"], "left_anti")
+            .join(tested, ["a", "b"], "left_anti")
         )
         pairs = stored(pairs, "candidate-pairs")
         fresh = stored(links(pairs, candidates, size, similarity), "links")
-        edges, met = edges.union(fresh), met.union(pairs)
+        edges, tested = edges.union(fresh), tested.union(pairs)
         if not fresh.isEmpty():
             found = components(edges)
-        if members.where(F.col("size") > centres).isEmpty() or rows.isEmpty():
+        elif turn > 0:
             return found
-        centres *= 4
 
 
 def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = (80, 100), size: int = 5) -> DataFrame:
