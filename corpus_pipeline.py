@@ -19,8 +19,11 @@ from tickweave.llm.tables import read_table, stored
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """All rows but those of the rejected ids; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """All rows but those of the rejected ids; rows without an id stay.
+
+    The rejected ids grow with the documents, so they are never broadcast.
+    """
+    return docs.join(rejected.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

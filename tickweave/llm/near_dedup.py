@@ -128,7 +128,8 @@ def similar_pairs(members: DataFrame, docs: DataFrame, size: int, similarity: tu
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = members.join(sizes, "bucket")
     members = stored(members.join(members.groupBy("doc").agg(F.sum("size").alias("met")), "doc"), "bucket-members")
-    ids = members.selectExpr("doc AS doc_id").distinct()
+    # The ids grow with the documents, so this join is never planned as a broadcast.
+    ids = members.selectExpr("doc AS doc_id").distinct().hint("merge")
     candidates = stored(texts(docs).join(ids, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
     found = spark.createDataFrame([], "node long, component long")
     edges = tested = spark.createDataFrame([], "a long, b long")
