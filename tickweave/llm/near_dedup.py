@@ -132,7 +132,6 @@ def similar_pairs(members: DataFrame, docs: DataFrame, size: int, similarity: tu
     ids = members.selectExpr("doc AS doc_id").distinct().hint("merge")
     candidates = stored(texts(docs).join(ids, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
     found = spark.createDataFrame([], "node long, component long")
-    edges = tested = spark.createDataFrame([], "a long, b long")
     for turn in count():
         rows = members.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
         open_ = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
@@ -148,13 +147,11 @@ def similar_pairs(members: DataFrame, docs: DataFrame, size: int, similarity: tu
             .where((F.col("of_a") != F.col("of_b")) & (below * F.least("n_a", "n_b") >= above * F.greatest("n_a", "n_b")))
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
             .distinct()
-            .join(tested, ["a", "b"], "left_anti")
         )
         pairs = stored(pairs, "candidate-pairs")
         fresh = stored(links(pairs, candidates, size, similarity), "links")
-        edges, tested = edges.union(fresh), tested.union(pairs)
         if not fresh.isEmpty():
-            found = components(edges)
+            found = components(found.selectExpr("node AS a", "component AS b").union(fresh))
         elif turn > 0:
             return found
 
