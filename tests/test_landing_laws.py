@@ -11,6 +11,8 @@ import os
 import tempfile
 import uuid
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tickweave.sources import landing
@@ -93,6 +95,17 @@ def test_merge_equals_full_landing_and_is_idempotent(spark):
     assert first == full == second
 
 
+def test_merge_into_a_table_it_cannot_read_loses_nothing(spark):
+    path, raw = _folder(spark), _bars(spark)
+    landing.land(raw, landing.PRICE_BARS, path)
+    older = path + "-older"
+    spark.read.parquet(path).drop("adj_close").write.partitionBy(landing.PARTITION).parquet(older)
+    before = spark.read.parquet(older).count()
+    with pytest.raises(AnalysisException):
+        landing.merge_into(spark, older, landing.PRICE_BARS, raw.limit(1))
+    assert spark.read.parquet(older).count() == before > 1
+
+
 def test_stream_survives_restart(spark):
     raw = _bars(spark)
     root = tempfile.mkdtemp(prefix="stream-law-", dir=spark.conf.get("spark.checkpoint.dir"))

@@ -21,12 +21,11 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.functions.columns import clean_doubles, is_weekend, month_start
-from tickweave.session import checkpointed
+from tickweave.session import checkpointed, path_exists
 
 PARTITION = "month"
 
@@ -195,14 +194,12 @@ def merge_into(
         ]
     if not months:
         return
-    try:
-        stored = spark.read.parquet(path).where(F.col(PARTITION).isin(list(months)))
-        stored = stored.select(*spec.columns)
-    except AnalysisException:
-        stored = None
     candidates = batch.select(*spec.columns)
-    if stored is not None:
-        candidates = stored.unionByName(candidates)
+    # Only a missing table counts as empty. Any other failure to read it ends the
+    # merge, or the stored rows of these months would be overwritten.
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path).where(F.col(PARTITION).isin(list(months)))
+        candidates = stored.select(*spec.columns).unionByName(candidates)
     # Cut the lineage to the stored files before overwriting their months.
     merged = checkpointed(_by_month(winners(candidates, spec)))
     (

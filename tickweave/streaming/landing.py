@@ -10,7 +10,6 @@ replayed on restart; the merge is idempotent, so the replay changes nothing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +19,7 @@ from tickweave.operators import windows as W
 from tickweave.plans import forecasts as FC
 from tickweave.sources import landing
 from tickweave.sources.schemas import FORECASTS, INDEX_LEVELS, RAW_TABLES
+from tickweave.session import path_exists
 
 
 def file_stream(
@@ -126,9 +126,9 @@ def start_scoring(
         l_months = [r[0] for r in l_rows.select(month_start("date")).distinct().collect()]
         if l_months:
             landing.merge_into(spark, levels_path, lspec, lnew, l_months)
-        try:
+        if path_exists(spark, levels_path):
             clean_levels = landing.read_clean(spark, levels_path, lspec)
-        except AnalysisException:
+        else:
             clean_levels = spark.createDataFrame([], INDEX_LEVELS).select(*lspec.columns)
         before = _previous_dates(clean_levels, l_rows)
         months = set(f_months) | set(l_months) | {
@@ -137,10 +137,9 @@ def start_scoring(
         batch.unpersist()
         if not months:
             return
-        try:
-            kept = landing.read_clean(spark, forecasts_path, fspec, sorted(months))
-        except AnalysisException:
+        if not path_exists(spark, forecasts_path):
             return
+        kept = landing.read_clean(spark, forecasts_path, fspec, sorted(months))
         state = scored_state(kept, clean_levels).withColumn(landing.PARTITION, month_start("date"))
         (
             state.write.mode("overwrite")
