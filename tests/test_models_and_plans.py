@@ -14,6 +14,8 @@ from tickweave.config import BoostingSettings, JobConfig
 from tickweave.operators import metrics as MT
 from tickweave.operators import models as ML
 from tickweave.plans import experiments as EX
+from tickweave.plans import market
+from tickweave.sources.csv import read_csv, write_csv
 
 
 def _planted(spark, n=1900, k=32, seed=0):
@@ -98,7 +100,10 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, sf001, job):
 
 def test_forecast_run_writes_every_table(spark, sf001):
     cfg = JobConfig(boosting=BoostingSettings(rounds=5))
-    rows = {r.table: r.rows for r in jobs.forecast_run(spark, sf001, cfg).collect()}
+    listed = jobs.forecast_run(spark, sf001, cfg).collect()
+    rows = {r.table: r.rows for r in listed}
+    assert all(spark.read.parquet(r.location).count() == r.rows for r in listed[::10])
+    assert rows["classification_experiment/report"] > 0 and rows["regression_dataset_wide"] > 0
     assert rows["ingest_price_bars"] > 0 and rows["modeling_dataset"] > 0
     for kind in ("regression", "classification"):
         for suffix in ("", "_causal"):
@@ -120,3 +125,34 @@ def test_other_settings_leave_earlier_tables_readable(spark, sf001):
     jobs.modeling_dataset(spark, sf001, JobConfig(boosting=BoostingSettings(rounds=5)))
     assert (panel.count(), modeling.count()) == expected
     assert jobs.stock_panel(spark, sf001, JobConfig(boosting=BoostingSettings(rounds=5))) is panel
+
+
+def test_window_and_series_settings_take_effect(spark, sf001):
+    cfg = JobConfig(window=5, series=("YLD10", "POLRATE"))
+    names = {r.feature for r in jobs.regression_dataset(spark, sf001, cfg).select("feature").distinct().collect()}
+    daily = {n for n in names if not n.endswith("_return_lag1")}
+    assert daily == {"yld10_lag1", "polrate_lag1", "polrate_ma5", "target_mean5", "target_std5"}
+
+
+def test_later_jobs_leave_a_dataset_in_use_readable(spark, sf001):
+    held = jobs.regression_dataset(spark, sf001)
+    for job in (jobs.chronological_split, jobs.features_vs_target, jobs.assemble_features, jobs.regression_dataset):
+        assert job(spark, sf001).count() > 0
+    assert held.count() > 0
+
+
+def test_wide_panel_keeps_symbols_that_differ_in_case(spark):
+    day = dt.date(2024, 3, 4)
+    rows = [(day, "abcd", *[2.0] * 4, 20), (day, "ABCD", *[1.0] * 4, 10)]
+    panel = spark.createDataFrame(rows, "date date, symbol string, open double, high double, low double, close double, volume long")
+    row = market.widen_panel(panel).first()
+    assert row["ABCD_Close"] == 1.0 and row["abcd~2_Close"] == 2.0 and row["abcd~2_Volume"] == 20
+
+
+def test_csv_returns_strings_exactly(spark):
+    # Made up: strings that CSV files easily change.
+    odd = [" A", "A ", "", None, '"', '""', 'a"b', "\\", 'a\\"', "a,b", "a\nb", " ", "#x"]
+    df = spark.createDataFrame(list(enumerate(odd)), "n int, s string")
+    path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "csv", uuid.uuid4().hex[:8])
+    write_csv(df, path)
+    assert [r.s for r in read_csv(spark, path, df.schema).orderBy("n").collect()] == odd

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import threading
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +49,28 @@ def _landed(spark: SparkSession, base: str) -> Landed:
     return landed_tables(spark, base)
 
 
+def written_once(build):
+    """Run a dataset job once per process, input and data settings.
+
+    Later calls return the first result, so tables that are still being read are
+    never overwritten. Calls from several threads wait for the one that writes.
+    """
+    built: dict[tuple, object] = {}
+    locks: dict[tuple, threading.Lock] = {}
+
+    @wraps(build)
+    def job(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT):
+        key = (id(_landed(spark, base)), data_settings(cfg))
+        with _LOCKS_GUARD:
+            lock = locks.setdefault(key, threading.Lock())
+        with lock:
+            if key not in built:
+                built[key] = build(spark, base, cfg)
+            return built[key]
+
+    return job
+
+
 def dataset_dir(spark: SparkSession, base: str, cfg: JobConfig, *parts: str) -> str:
     """Folder of datasets built from ``base`` with the data settings of ``cfg``."""
     folder = settings_folder("datasets", data_settings(cfg), data_settings(DEFAULT))
@@ -85,34 +109,34 @@ def inputs(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> D.Inputs
     )
 
 
-_MODELING: dict[tuple, D.Modeling] = {}
-_MODELING_LOCKS: dict[tuple, threading.Lock] = {}
+def _write_modeling(spark: SparkSession, base: str, cfg: JobConfig, causal: bool) -> D.Modeling:
+    """Write the modeling table, its per-date part and its per-symbol returns.
 
+    Later datasets read these tables, which cuts their lineage to the panel and
+    fill windows. The per-date part has one row per trading day.
+    """
+    name = "modeling_dataset_causal" if causal else "modeling_dataset"
+    built = D.modeling(inputs(spark, base, cfg), cfg, causal, panel=_panel(spark, base, cfg))
+    rows = publish(spark, built.rows, base, name, cfg, report_nulls=not causal)
+    day_cols = ["index_close", "target_return", *cfg.macro_columns]
+    daily = rows.groupBy("date").agg(*[F.max(c).alias(c) for c in day_cols])
+    daily = publish(spark, daily, base, f"{name}_daily", cfg)
+    returns = publish(spark, D.symbol_returns(rows), base, f"{name}_returns", cfg)
+    return D.Modeling(rows, daily, returns)
 
-def _modeling(spark: SparkSession, base: str, cfg: JobConfig, causal: bool) -> D.Modeling:
-    """The modeling table as a written hand-off, built once per process and input.
 
-    Downstream datasets read the written table, which cuts their lineage to
-    the panel and fill windows. The per-date part is aggregated from it (one
-    row per trading day).
-    """
-    lt = _landed(spark, base)
-    key = (id(lt), data_settings(cfg), causal)
-    with _LOCKS_GUARD:
-        lock = _MODELING_LOCKS.setdefault(key, threading.Lock())
-    with lock:
-        found = _MODELING.get(key)
-        if found is not None:
-            return found
-        name = "modeling_dataset_causal" if causal else "modeling_dataset"
-        built = D.modeling(inputs(spark, base, cfg), cfg, causal, panel=_panel(spark, base, cfg))
-        rows = publish(spark, built.rows, base, name, cfg, report_nulls=not causal)
-        day_cols = ["index_close", "target_return", *cfg.macro_columns]
-        daily = rows.groupBy("date").agg(*[F.max(c).alias(c) for c in day_cols])
-        daily = publish(spark, daily, base, f"{name}_daily", cfg)
-        found = D.Modeling(rows=rows, daily=daily)
-        _MODELING[key] = found
-        return found
+@written_once
+def _classic_modeling(spark: SparkSession, base: str, cfg: JobConfig) -> D.Modeling:
+    return _write_modeling(spark, base, cfg, causal=False)
+
+
+@written_once
+def _causal_modeling(spark: SparkSession, base: str, cfg: JobConfig) -> D.Modeling:
+    return _write_modeling(spark, base, cfg, causal=True)
+
+
+def _modeling(spark: SparkSession, base: str, cfg: JobConfig, causal: bool) -> D.Modeling:
+    return (_causal_modeling if causal else _classic_modeling)(spark, base, cfg)
 
 
 # ---------------------------------------------------------------- landing
@@ -161,6 +185,7 @@ def scan_macro_job(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) ->
 # ---------------------------------------------------------------- target and panel
 
 
+@written_once
 def index_target(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Target index close and next-day return; written, with a report of
     missing values in the scanned index levels."""
@@ -181,7 +206,7 @@ def direction_label(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) ->
 
 def target_rolling_stats(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Three-day target mean and volatility, leaky and causal."""
-    return K.target_rolling_stats(K.index_target(inputs(spark, base, cfg).levels, cfg))
+    return K.target_rolling_stats(K.index_target(inputs(spark, base, cfg).levels, cfg), cfg.window)
 
 
 def value_range(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -189,49 +214,31 @@ def value_range(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> Dat
     return K.value_range(K.index_target(inputs(spark, base, cfg).levels, cfg))
 
 
-_PANELS: dict[tuple, DataFrame] = {}
-_PANEL_LOCKS: dict[tuple, threading.Lock] = {}
-
-
+@written_once
 def _panel(spark: SparkSession, base: str, cfg: JobConfig) -> DataFrame:
-    """The price panel as a written hand-off, built once per process and input,
-    with its missing-value reports and its wide form written beside it."""
-    lt = _landed(spark, base)
-    key = (id(lt), data_settings(cfg))
-    with _LOCKS_GUARD:
-        lock = _PANEL_LOCKS.setdefault(key, threading.Lock())
-    with lock:
-        found = _PANELS.get(key)
-        if found is not None:
-            return found
-        inp = inputs(spark, base, cfg)
-        out = publish(
-            spark,
-            K.stock_panel(inp.bars, inp.members, cfg),
-            base,
-            "stock_panel",
-            cfg,
-            report_nulls=True,
-        )
-        folder = dataset_dir(spark, base, cfg)
-        K.null_cells(out).write.mode("overwrite").parquet(f"{folder}/stock_panel_missing_cells")
-        K.widen_panel(out).write.mode("overwrite").parquet(f"{folder}/stock_panel_wide")
-        _PANELS[key] = out
-        return out
+    """The price panel as a written hand-off, with its missing-value reports."""
+    inp = inputs(spark, base, cfg)
+    panel = K.stock_panel(inp.bars, inp.members, cfg)
+    out = publish(spark, panel, base, "stock_panel", cfg, report_nulls=True)
+    missing = dataset_dir(spark, base, cfg, "stock_panel_missing_cells")
+    K.null_cells(out).write.mode("overwrite").parquet(missing)
+    return out
 
 
 def stock_panel(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Price panel of the requested symbols on the union of their dates;
     written with its missing-value reports and its wide form."""
+    widen_panel(spark, base, cfg)
     return _panel(spark, base, cfg)
 
 
+@written_once
 def widen_panel(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """The price panel pivoted to one row per date and a column per symbol and field."""
-    _panel(spark, base, cfg)
-    return spark.read.parquet(dataset_dir(spark, base, cfg, "stock_panel_wide"))
+    return publish(spark, K.widen_panel(_panel(spark, base, cfg)), base, "stock_panel_wide", cfg)
 
 
+@written_once
 def target_spine(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Panel rows on target days with the index close and target attached."""
     inp = inputs(spark, base, cfg)
@@ -357,6 +364,7 @@ def macro_wide(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> Data
     return M.macro_wide(_macro_rows(spark, base, cfg), cfg)
 
 
+@written_once
 def macro_grid(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """The model series on one gap-free grid; written with null reports before
     and after filling."""
@@ -425,7 +433,7 @@ def modeling_dataset_causal(spark: SparkSession, base: str, cfg: JobConfig = DEF
 def panel_stock_features(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Per-symbol daily and lagged returns on the filled spine."""
     m = _modeling(spark, base, cfg, causal=False)
-    return D.symbol_returns(m.rows).select("date", "symbol", "close", "return", "return_lag1")
+    return m.returns.select("date", "symbol", "close", "return", "return_lag1")
 
 
 def macro_daily_features(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -434,87 +442,93 @@ def macro_daily_features(spark: SparkSession, base: str, cfg: JobConfig = DEFAUL
     return D.macro_daily_features(m.daily, cfg)
 
 
-def _publish_features(
+@written_once
+def _regression_features(spark: SparkSession, base: str, cfg: JobConfig) -> D.FeatureSet:
+    fs = D.regression_features(_modeling(spark, base, cfg, causal=False), cfg)
+    return replace(fs, long=publish(spark, fs.long, base, "regression_dataset", cfg))
+
+
+@written_once
+def _classification_features(spark: SparkSession, base: str, cfg: JobConfig) -> D.FeatureSet:
+    fs = D.classification_features(_modeling(spark, base, cfg, causal=False), cfg)
+    return replace(fs, long=publish(spark, fs.long, base, "classification_dataset", cfg))
+
+
+FEATURE_REPORTS = ("nulls_before_drop", "symbol_nulls", "incomplete", "wide", "shape")
+
+
+def _report_features(
     spark: SparkSession, base: str, name: str, fs: D.FeatureSet, cfg: JobConfig
 ) -> DataFrame:
-    """Write a feature dataset with its reports.
+    """Write the reports of a feature dataset and return the dataset.
 
-    Beside the long table: missing values per date-level column and per
-    symbol input before the complete-case drop, the number of dates the drop
-    removes, the wide form (one row per date, one column per feature) and the
-    wide form's shape.
+    They are: missing values per date-level column and per symbol input before
+    the complete-case drop, the number of dates the drop removes, the wide form
+    (one row per date, one column per feature) and the wide form's shape.
     """
-    out = publish(spark, fs.long, base, name, cfg)
-    folder = dataset_dir(spark, base, cfg)
     before = fs.before_drop.drop("complete", "incomplete_symbols")
-    P.null_counts(before).write.mode("overwrite").parquet(f"{folder}/{name}_nulls_before_drop")
-    inputs_ = [*K.PANEL_FIELDS, "return_lag1"]
-    fs.symbol_inputs.groupBy("symbol").agg(
-        *[F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in inputs_]
-    ).write.mode("overwrite").parquet(f"{folder}/{name}_symbol_nulls")
-    fs.before_drop.agg(
+    publish(spark, P.null_counts(before), base, f"{name}_nulls_before_drop", cfg)
+    nulls = [
+        F.count_if(F.col(c).isNull()).cast("bigint").alias(c)
+        for c in (*K.PANEL_FIELDS, "return_lag1")
+    ]
+    publish(
+        spark, fs.symbol_inputs.groupBy("symbol").agg(*nulls), base, f"{name}_symbol_nulls", cfg
+    )
+    dropped = fs.before_drop.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count_if(~F.col("complete")).cast("bigint").alias("incomplete"),
-    ).write.mode("overwrite").parquet(f"{folder}/{name}_incomplete")
-    wide = D.wide_features(out, ML.feature_names(out))
-    wide.write.mode("overwrite").parquet(f"{folder}/{name}_wide")
-    P.table_shape(name, spark.read.parquet(f"{folder}/{name}_wide")).write.mode(
-        "overwrite"
-    ).parquet(f"{folder}/{name}_shape")
-    return out
+    )
+    publish(spark, dropped, base, f"{name}_incomplete", cfg)
+    wide = D.wide_features(fs.long, ML.feature_names(fs.long))
+    wide = publish(spark, wide, base, f"{name}_wide", cfg)
+    publish(spark, P.table_shape(name, wide), base, f"{name}_shape", cfg)
+    return fs.long
 
 
+@written_once
 def regression_dataset(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Regression features and target, long form, the classic way; written
     with its reports and wide form."""
-    m = _modeling(spark, base, cfg, causal=False)
-    return _publish_features(
-        spark, base, "regression_dataset", D.regression_features(m, cfg), cfg
-    )
+    fs = _regression_features(spark, base, cfg)
+    return _report_features(spark, base, "regression_dataset", fs, cfg)
 
 
+@written_once
 def regression_dataset_causal(
     spark: SparkSession, base: str, cfg: JobConfig = DEFAULT
 ) -> DataFrame:
     """Regression features and target without leakage or look-ahead."""
-    m = _modeling(spark, base, cfg, causal=True)
-    return publish(
-        spark, D.regression_dataset(m, cfg, causal=True), base, "regression_dataset_causal", cfg
-    )
+    long = D.regression_dataset(_modeling(spark, base, cfg, causal=True), cfg, causal=True)
+    return publish(spark, long, base, "regression_dataset_causal", cfg)
 
 
+@written_once
 def classification_dataset(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Direction label and unscaled classification features, long form;
     written with its reports and wide form."""
-    m = _modeling(spark, base, cfg, causal=False)
-    return _publish_features(
-        spark, base, "classification_dataset", D.classification_features(m, cfg), cfg
-    )
+    fs = _classification_features(spark, base, cfg)
+    return _report_features(spark, base, "classification_dataset", fs, cfg)
 
 
+@written_once
 def classification_dataset_causal(
     spark: SparkSession, base: str, cfg: JobConfig = DEFAULT
 ) -> DataFrame:
     """Direction label and classification features without look-ahead."""
-    m = _modeling(spark, base, cfg, causal=True)
-    return publish(
-        spark,
-        D.classification_dataset(m, cfg, causal=True),
-        base,
-        "classification_dataset_causal",
-        cfg,
-    )
+    long = D.classification_dataset(_modeling(spark, base, cfg, causal=True), cfg, causal=True)
+    return publish(spark, long, base, "classification_dataset_causal", cfg)
 
 
 def features_vs_target(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """The six scaled macro lags beside the target on each day."""
     lags = [f"{c}_lag1" for c in cfg.macro_columns]
-    return regression_dataset(spark, base, cfg).where(F.col("feature").isin(lags))
+    return _regression_features(spark, base, cfg).long.where(F.col("feature").isin(lags))
 
 
 def chronological_split(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Modeling days of the regression dataset split 80/20 in time."""
-    return S.chronological_split(regression_dataset(spark, base, cfg), cfg.split_fraction)
+    return S.chronological_split(_regression_features(spark, base, cfg).long, cfg.split_fraction)
 
 
 def panel_split(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -675,16 +689,12 @@ def _experiment(spark, base, kind, causal, cfg, key) -> EX.Experiment:
     found = _EXPERIMENTS.get(key)
     if found is not None:
         return found
-    if kind == "regression":
-        long = regression_dataset_causal(spark, base, cfg) if causal else regression_dataset(
-            spark, base, cfg
-        )
+    if causal:
+        build = regression_dataset_causal if kind == "regression" else classification_dataset_causal
+        long = build(spark, base, cfg)
     else:
-        long = (
-            classification_dataset_causal(spark, base, cfg)
-            if causal
-            else classification_dataset(spark, base, cfg)
-        )
+        build = _regression_features if kind == "regression" else _classification_features
+        long = build(spark, base, cfg).long
     name = f"{kind}_causal" if causal else kind
     folder = area(spark, base, settings_folder("experiments", cfg), name)
     found = EX.run_experiment(spark, long, kind, folder, cfg)
@@ -694,7 +704,7 @@ def _experiment(spark, base, kind, causal, cfg, key) -> EX.Experiment:
 
 def assemble_features(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """One feature vector (values ordered by feature name) and label per modeling day."""
-    return ML.assemble_features(regression_dataset(spark, base, cfg), "target_return")
+    return ML.assemble_features(_regression_features(spark, base, cfg).long, "target_return")
 
 
 def fit_regressor(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -782,33 +792,42 @@ def classification_experiment_causal(
 # ---------------------------------------------------------------- the whole run
 
 
+# Datasets and reports that the whole run writes.
+RUN_DATASETS = (
+    "index_target", "index_levels_nulls", "stock_panel", "stock_panel_nulls",
+    "stock_panel_missing_cells", "stock_panel_wide", "target_spine", "target_spine_shape",
+    "macro_grid", "macro_grid_nulls_before", "macro_grid_nulls",
+    *[f"modeling_dataset{x}" for x in ("", "_nulls", "_daily", "_returns")],
+    *[f"modeling_dataset_causal{x}" for x in ("", "_daily", "_returns")],
+    "regression_dataset", *[f"regression_dataset_{x}" for x in FEATURE_REPORTS],
+    "classification_dataset", *[f"classification_dataset_{x}" for x in FEATURE_REPORTS],
+    "regression_dataset_causal", "classification_dataset_causal",
+)
+
+
 def forecast_run(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """The forecasting job end to end, rerunnable: land the raw tables, write
     every dataset, run both experiments in the classic and the leak-free
     form, and return one row per written table with its location and rows.
     """
-    written: list[tuple[str, DataFrame]] = [
-        ("ingest_price_bars", ingest_price_bars(spark, base)),
-        ("ingest_index_levels", ingest_index_levels(spark, base)),
-        ("ingest_macro_observations", ingest_macro_observations(spark, base)),
-        ("index_target", index_target(spark, base, cfg)),
-        ("stock_panel", stock_panel(spark, base, cfg)),
-        ("target_spine", target_spine(spark, base, cfg)),
-        ("macro_grid", macro_grid(spark, base, cfg)),
-        ("modeling_dataset", modeling_dataset(spark, base, cfg)),
-        ("modeling_dataset_causal", modeling_dataset_causal(spark, base, cfg)),
-    ]
+    for job in (
+        index_target, stock_panel, target_spine, macro_grid, modeling_dataset,
+        modeling_dataset_causal, regression_dataset, classification_dataset,
+    ):
+        job(spark, base, cfg)
     # Each boosted-tree fit is a long sequence of small jobs on a small
     # matrix, so the four fits run side by side from driver threads.
     runs = [(k, c) for k in ("regression", "classification") for c in (False, True)]
     with ThreadPoolExecutor(max_workers=len(runs)) as pool:
         done = list(pool.map(lambda kc: experiment(spark, base, kc[0], kc[1], cfg), runs))
+    landed = _landed(spark, base).paths
+    written = [(f"ingest_{n}", landed[n]) for n in ("price_bars", "index_levels", "macro_observations")]
+    written += [(name, dataset_dir(spark, base, cfg, name)) for name in RUN_DATASETS]
     for (kind, causal), ex in zip(runs, done):
         name = f"{kind}_experiment" + ("_causal" if causal else "")
-        for table in ("summary", "predictions", "curve", "importance", "top", "bottom"):
-            written.append((f"{name}/{table}", ex.table(spark, table)))
-    counts = [(name, int(df.count())) for name, df in written]
-    return spark.createDataFrame(counts, "table string, rows bigint")
+        written += [(f"{name}/{table}", f"{ex.folder}/{table}") for table in ex.tables]
+    counts = [(name, path, spark.read.parquet(path).count()) for name, path in written]
+    return spark.createDataFrame(counts, "table string, location string, rows bigint")
 
 
 # ---------------------------------------------------------------- feed monitoring

@@ -51,6 +51,8 @@ class Modeling:
 
     rows: DataFrame
     daily: DataFrame
+    # ``symbol_returns`` of the rows where they are already written.
+    returns: DataFrame | None = None
 
 
 def modeling(
@@ -90,7 +92,7 @@ def modeling(
     return Modeling(rows=rows, daily=daily)
 
 
-def macro_daily_features(daily: DataFrame, cfg: JobConfig = DEFAULT, n: int = 3) -> DataFrame:
+def macro_daily_features(daily: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Macro lags, changes, short moving statistics and the output-update flag.
 
     Offsets count spine dates. Unscaled; no row is dropped.
@@ -101,10 +103,8 @@ def macro_daily_features(daily: DataFrame, cfg: JobConfig = DEFAULT, n: int = 3)
         "date",
         *[W.lag_of(c, w).alias(f"{c}_lag1") for c in cols],
         *[W.pct_change(c, w).alias(f"{c}_pct_change") for c in cols],
-        W.rolling_mean("polrate", w, n).alias("polrate_ma3"),
-        W.rolling_mean("jobless", w, n).alias("jobless_ma3"),
-        W.rolling_std("cpxall", w, n).alias("cpxall_std3"),
-        W.change_flag("outputq", w).alias("outputq_updated"),
+        *[e.alias(c) for c, e in _macro_moving(cfg).items()],
+        *[W.change_flag(c, w).alias(f"{c}_updated") for c in UPDATED if c in cols],
     )
 
 
@@ -123,48 +123,44 @@ def symbol_returns(rows: DataFrame) -> DataFrame:
     )
 
 
-# Date-level features of the regression dataset; the first nine are z-scored.
-REGRESSION_SCALED = (
-    "polrate_lag1", "cpxall_lag1", "jobless_lag1", "outputq_lag1", "yld10_lag1",
-    "moneyb_lag1", "polrate_ma3", "jobless_ma3", "cpxall_std3",
-)
-REGRESSION_DAILY = REGRESSION_SCALED + ("target_mean3", "target_std3", "outputq_updated")
+# Macro series with a moving mean, a moving deviation and an update flag of their own.
+AVERAGED = ("polrate", "jobless")
+SPREAD = ("cpxall",)
+UPDATED = ("outputq",)
 
-# Date-level features of the classification dataset (never scaled).
-CLASSIFICATION_DAILY = (
-    "polrate_lag1", "cpxall_lag1", "jobless_lag1", "outputq_lag1", "yld10_lag1",
-    "moneyb_lag1", "index_close_lag1", "polrate_pct_change", "cpxall_pct_change",
-    "jobless_pct_change", "outputq_pct_change", "yld10_pct_change", "moneyb_pct_change",
-    "target_mean3", "target_std3", "outputq_updated",
-)
+
+def _macro_moving(cfg: JobConfig) -> dict[str, Column]:
+    """Moving means and deviations of the job's macro series over its window."""
+    w, n, cols = W.series_window(), cfg.window, cfg.macro_columns
+    means = {f"{c}_ma{n}": W.rolling_mean(c, w, n) for c in AVERAGED if c in cols}
+    return means | {f"{c}_std{n}": W.rolling_std(c, w, n) for c in SPREAD if c in cols}
+
+
+def _scaled(cfg: JobConfig) -> list[str]:
+    """Features of the regression dataset that are z-scored."""
+    return [f"{c}_lag1" for c in cfg.macro_columns] + list(_macro_moving(cfg))
 
 
 def _daily_features(
-    daily: DataFrame, kind: str, cfg: JobConfig, causal: bool, n: int
-) -> DataFrame:
-    w = W.series_window()
-    cols = cfg.macro_columns
-    t = "target_return"
-    exprs: dict[str, Column] = {f"{c}_lag1": W.lag_of(c, w) for c in cols}
+    daily: DataFrame, kind: str, cfg: JobConfig, causal: bool
+) -> tuple[DataFrame, list[str]]:
+    """The date-level features beside the columns they come from, and their names."""
+    w, n, cols, t = W.series_window(), cfg.window, cfg.macro_columns, "target_return"
+    exprs = {f"{c}_lag1": W.lag_of(c, w) for c in cols}
     if kind == "regression":
-        exprs["polrate_ma3"] = W.rolling_mean("polrate", w, n)
-        exprs["jobless_ma3"] = W.rolling_mean("jobless", w, n)
-        exprs["cpxall_std3"] = W.rolling_std("cpxall", w, n)
+        exprs |= _macro_moving(cfg)
     else:
         exprs["index_close_lag1"] = W.lag_of("index_close", w)
-        for c in cols:
-            exprs[f"{c}_pct_change"] = W.pct_change(c, w)
-    exprs["target_mean3"] = W.rolling_mean(t, w, n, include_current=not causal)
-    exprs["target_std3"] = W.rolling_std(t, w, n, include_current=not causal)
-    exprs["outputq_updated"] = W.change_flag("outputq", w).cast("double")
-    names = REGRESSION_DAILY if kind == "regression" else CLASSIFICATION_DAILY
-    return daily.select(
-        "date", "index_close", t, *cols, *[exprs[name].alias(name) for name in names]
-    )
+        exprs |= {f"{c}_pct_change": W.pct_change(c, w) for c in cols}
+    exprs[f"target_mean{n}"] = W.rolling_mean(t, w, n, include_current=not causal)
+    exprs[f"target_std{n}"] = W.rolling_std(t, w, n, include_current=not causal)
+    exprs |= {f"{c}_updated": W.change_flag(c, w).cast("double") for c in UPDATED if c in cols}
+    feats = daily.select("date", "index_close", t, *cols, *[e.alias(c) for c, e in exprs.items()])
+    return feats, list(exprs)
 
 
 def _completeness(
-    feats: DataFrame, returns: DataFrame, names: tuple[str, ...], cfg: JobConfig
+    feats: DataFrame, returns: DataFrame, names: list[str], cfg: JobConfig
 ) -> DataFrame:
     """The date-level features with ``incomplete_symbols`` (symbols missing an
     input that day) and ``complete`` (every feature, symbol input and the
@@ -203,7 +199,7 @@ class FeatureSet:
 def _long(
     kept: DataFrame,
     returns: DataFrame,
-    names: tuple[str, ...],
+    names: list[str],
     extra: tuple[str, ...],
 ) -> DataFrame:
     daily_long = kept.select(
@@ -230,55 +226,55 @@ def _long(
 
 
 def regression_features(
-    m: Modeling, cfg: JobConfig = DEFAULT, causal: bool = False, n: int = 3
+    m: Modeling, cfg: JobConfig = DEFAULT, causal: bool = False
 ) -> FeatureSet:
     """Regression features and next-day return target, long form.
 
-    Nine macro lag and moving-statistic features are z-scored with the
+    The macro lag and moving-statistic features are z-scored with the
     population mean and deviation over kept dates (causal: training dates).
     """
-    feats = _daily_features(m.daily, "regression", cfg, causal, n)
-    returns = symbol_returns(m.rows)
-    before = checkpointed(_completeness(feats, returns, REGRESSION_DAILY, cfg))
+    feats, names = _daily_features(m.daily, "regression", cfg, causal)
+    returns = symbol_returns(m.rows) if m.returns is None else m.returns
+    before = checkpointed(_completeness(feats, returns, names, cfg))
     kept = before.where(F.col("complete")).drop("incomplete_symbols", "complete")
     fit_on = None
     if causal:
         kept = ordinal_split(kept, cfg.split_fraction)
         fit_on = F.col("split") == "train"
-    kept = zscore_columns(kept, REGRESSION_SCALED, fit_on=fit_on)
-    long = _long(kept, returns, REGRESSION_DAILY, ("target_return",)).select(
+    kept = zscore_columns(kept, _scaled(cfg), fit_on=fit_on)
+    long = _long(kept, returns, names, ("target_return",)).select(
         "date", "feature", "value", "target_return"
     )
     return FeatureSet(long, before, returns)
 
 
 def classification_features(
-    m: Modeling, cfg: JobConfig = DEFAULT, causal: bool = False, n: int = 3
+    m: Modeling, cfg: JobConfig = DEFAULT, causal: bool = False
 ) -> FeatureSet:
     """Direction label and unscaled classification features, long form."""
-    feats = _daily_features(m.daily, "classification", cfg, causal, n)
+    feats, names = _daily_features(m.daily, "classification", cfg, causal)
     feats = feats.withColumn("label", (F.col("target_return") > 0).cast("int"))
-    returns = symbol_returns(m.rows)
-    before = checkpointed(_completeness(feats, returns, CLASSIFICATION_DAILY, cfg))
+    returns = symbol_returns(m.rows) if m.returns is None else m.returns
+    before = checkpointed(_completeness(feats, returns, names, cfg))
     kept = before.where(F.col("complete")).drop("incomplete_symbols", "complete")
-    long = _long(kept, returns, CLASSIFICATION_DAILY, ("target_return", "label")).select(
+    long = _long(kept, returns, names, ("target_return", "label")).select(
         "date", "feature", "value", "target_return", "label"
     )
     return FeatureSet(long, before, returns)
 
 
 def regression_dataset(
-    m: Modeling, cfg: JobConfig = DEFAULT, causal: bool = False, n: int = 3
+    m: Modeling, cfg: JobConfig = DEFAULT, causal: bool = False
 ) -> DataFrame:
     """The long regression dataset (see ``regression_features``)."""
-    return regression_features(m, cfg, causal, n).long
+    return regression_features(m, cfg, causal).long
 
 
 def classification_dataset(
-    m: Modeling, cfg: JobConfig = DEFAULT, causal: bool = False, n: int = 3
+    m: Modeling, cfg: JobConfig = DEFAULT, causal: bool = False
 ) -> DataFrame:
     """The long classification dataset (see ``classification_features``)."""
-    return classification_features(m, cfg, causal, n).long
+    return classification_features(m, cfg, causal).long
 
 
 def wide_features(long: DataFrame, features: list[str] | None = None) -> DataFrame:

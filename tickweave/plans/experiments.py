@@ -18,7 +18,7 @@ from tickweave.config import DEFAULT, JobConfig
 from tickweave.operators import metrics as MT
 from tickweave.operators import models as ML
 from tickweave.operators import windows as W
-from tickweave.operators.split import ordinal_split
+from tickweave.operators.split import chronological_split
 
 MODEL = ["model"]
 
@@ -30,6 +30,16 @@ class Experiment:
     kind: str
     folder: str
 
+    @property
+    def tables(self) -> tuple[str, ...]:
+        """Names of the tables that the experiment writes."""
+        own = {
+            "regression": ("predicted_vs_actual",),
+            "classification": ("report", "confusion", "histogram", "direction_timeline"),
+        }
+        shared = ("matrix", "fit", "predictions", "curve", "best", "importance", "top", "bottom")
+        return (*shared, *own[self.kind], "summary")
+
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(f"{self.folder}/{name}")
 
@@ -49,7 +59,9 @@ def run_experiment(
     long feature dataset and write its tables below ``folder``."""
     label = "target_return" if kind == "regression" else "label"
     names = ML.feature_names(long)
-    matrix = ordinal_split(ML.assemble_features(long, label), cfg.split_fraction)
+    # Only the dates are ranked; the feature vectors join their side and stay spread out.
+    sides = F.broadcast(chronological_split(long, cfg.split_fraction))
+    matrix = ML.assemble_features(long, label).join(sides, "date").orderBy("date")
     _write(matrix, f"{folder}/matrix")
     matrix = spark.read.parquet(f"{folder}/matrix")
     train = matrix.where(F.col("split") == "train").cache()

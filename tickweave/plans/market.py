@@ -8,6 +8,8 @@ per (date, symbol), shuffled by symbol for per-symbol windows.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ def direction_label(target: DataFrame) -> DataFrame:
 def target_rolling_stats(target: DataFrame, n: int = 3) -> DataFrame:
     """Rolling mean and sample deviation of the target, with and without today.
 
-    ``target_mean3``/``target_std3`` include the current row, so they contain
+    With three rows, ``target_mean3``/``target_std3`` include the current row, so they contain
     the row's own label (a look-ahead the classic job has).
     ``causal_mean3``/``causal_std3`` use only the ``n`` previous rows.
     """
@@ -54,10 +56,10 @@ def target_rolling_stats(target: DataFrame, n: int = 3) -> DataFrame:
     return target.select(
         "date",
         t,
-        W.rolling_mean(t, w, n).alias("target_mean3"),
-        W.rolling_std(t, w, n).alias("target_std3"),
-        W.rolling_mean(t, w, n, include_current=False).alias("causal_mean3"),
-        W.rolling_std(t, w, n, include_current=False).alias("causal_std3"),
+        W.rolling_mean(t, w, n).alias(f"target_mean{n}"),
+        W.rolling_std(t, w, n).alias(f"target_std{n}"),
+        W.rolling_mean(t, w, n, include_current=False).alias(f"causal_mean{n}"),
+        W.rolling_std(t, w, n, include_current=False).alias(f"causal_std{n}"),
     )
 
 
@@ -115,15 +117,20 @@ def widen_panel(panel: DataFrame, symbols: list[str] | None = None) -> DataFrame
     """One row per date with ``SYMBOL_Open`` ... ``SYMBOL_Volume`` columns.
 
     Pivoting needs the symbol list up front; it is read from the panel (one
-    value per requested symbol) when not given.
+    value per requested symbol) when not given. Column names ignore case, so of
+    symbols that differ only in case the second gets ``~2`` after it, and so on.
     """
     if symbols is None:
         symbols = sorted(r[0] for r in panel.select("symbol").distinct().collect())
     aggs = [F.first(f, ignorenulls=True).alias(f.capitalize()) for f in PANEL_FIELDS]
     wide = panel.groupBy("date").pivot("symbol", symbols).agg(*aggs)
-    # With several aggregates Spark names pivoted columns "<value>_<alias>".
-    cols = [F.col(f"`{s}_{f.capitalize()}`") for s in symbols for f in PANEL_FIELDS]
-    return wide.select("date", *cols)
+    # Pivoted columns come in the order of the symbols, so they are named by position.
+    seen = Counter()
+    names = []
+    for s in symbols:
+        seen[s.lower()] += 1
+        names.append(s if seen[s.lower()] == 1 else f"{s}~{seen[s.lower()]}")
+    return wide.toDF("date", *[f"{s}_{f.capitalize()}" for s in names for f in PANEL_FIELDS])
 
 
 def target_spine(panel: DataFrame, target: DataFrame) -> DataFrame:
