@@ -127,15 +127,19 @@ def similar_pairs(members: DataFrame, docs: DataFrame, size: int, similarity: tu
     spark = members.sparkSession
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = members.join(sizes, "bucket")
-    members = stored(members.join(members.groupBy("doc").agg(F.sum("size").alias("met")), "doc"), "bucket-members")
+    members = members.join(members.groupBy("doc").agg(F.sum("size").alias("met")), "doc")
+    rows = members = stored(members.withColumn("component", F.col("doc")), "bucket-members")
     # The ids grow with the documents, so this join is never planned as a broadcast.
     ids = members.selectExpr("doc AS doc_id").distinct().hint("merge")
     candidates = stored(texts(docs).join(ids, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
     found = spark.createDataFrame([], "node long, component long")
     for turn in count():
-        rows = members.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        open_ = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        rows = rows.where(F.col("size") > (SMALL if turn > 1 else 1)).join(open_.select("bucket"), "bucket")
+        if turn > 0:
+            # Written, as several steps read it. Components only grow, so a bucket inside one needs no later look.
+            rows = rows.drop("component").join(found.withColumnRenamed("node", "doc"), "doc", "left")
+            rows = stored(rows.withColumn("component", F.coalesce("component", "doc")), "bucket-components")
+            open_ = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+            rows = rows.where(F.col("size") > (SMALL if turn > 1 else 1)).join(open_.select("bucket"), "bucket")
         order = F.struct("met", -F.col("doc")) if turn == 0 else F.struct(F.xxhash64("doc", "bucket", F.lit(turn)), "doc")
         star = F.struct(order.alias("order"), "doc", "n", "component")
         chosen = rows.groupBy("bucket").agg(F.max(star).alias("star")).select("bucket", "star.doc", "star.n", "star.component")
