@@ -9,7 +9,7 @@ shingle sets have been compared.
 
 The first centre of a bucket is its most central member, the one that shares
 buckets with the most documents; in a family of edited copies that is the text
-nearest to all others. A star can miss a link between two of its rays, so
+nearest to all others. A first search covers a few bands, a second one all. A star can miss a link between two of its rays, so
 buckets whose members are not all in one component are searched again: small
 ones completely, larger ones with a new centre in every round, as long as rounds
 find links. As every band has its own centre, a document then meets many members
@@ -33,6 +33,9 @@ from tickweave.llm.text_arrays import mix, random_table, shingle_hashes, span_ha
 
 BANDS, ROWS = 42, 6
 SLOTS = BANDS * ROWS
+#: The first search looks at so many bands. They join most copies of a family, and
+#: the search of all bands then only has to pair members of different components.
+EARLY = 6
 #: Buckets of up to so many documents are searched completely.
 SMALL = 8
 
@@ -117,34 +120,51 @@ def _both(batch: pa.RecordBatch):
         yield tuple(next(text_slices([part], c, most=1 << 62)) for c in ("text_a", "text_b"))
 
 
-def similar_pairs(members: DataFrame, docs: DataFrame, size: int, similarity: tuple[int, int]) -> DataFrame:
+def members(sets: DataFrame, bands: int) -> DataFrame:
+    """A row for each of the first ``bands`` buckets of every set."""
+    return sets.withColumn("bucket", F.explode(F.slice("buckets", 1, bands))).drop("buckets")
+
+
+def meeting(sets: DataFrame) -> DataFrame:
+    """The sets that share a bucket with another one, with ``met``: how many they meet.
+
+    Most copies meet in the first bands, so only sets that don't are looked up in all.
+    """
+    shared = members(sets, BANDS).groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = stored(shared, "shared-buckets")
+
+    def met(some: DataFrame, bands: int) -> DataFrame:
+        return members(some.select("doc", "buckets"), bands).join(shared, "bucket").groupBy("doc").agg(F.sum("size").alias("met"))
+
+    early = stored(met(sets, EARLY), "early-meetings")
+    late = met(sets.join(early.hint("merge"), "doc", "left_anti"), BANDS)
+    return sets.join(early.union(late), "doc")
+
+
+def similar_pairs(sets: DataFrame, docs: DataFrame, size: int, similarity: tuple[int, int]) -> DataFrame:
     """``node`` and ``component`` of all documents with a link.
 
-    ``members`` has ``bucket``, ``doc`` and ``n`` (the size of its set). Sets of
+    ``sets`` has ``doc``, ``n`` (the size of its set) and ``buckets``. Sets of
     too different sizes can't be similar enough and are never paired.
     """
     above, below = similarity
-    spark = members.sparkSession
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = members.join(sizes, "bucket")
-    members = members.join(members.groupBy("doc").agg(F.sum("size").alias("met")), "doc")
-    rows = members = stored(members.withColumn("component", F.col("doc")), "bucket-members")
+    sets = stored(meeting(sets), "candidate-sets")
     # The ids grow with the documents, so this join is never planned as a broadcast.
-    ids = members.selectExpr("doc AS doc_id").distinct().hint("merge")
+    ids = sets.selectExpr("doc AS doc_id").distinct().hint("merge")
     candidates = stored(texts(docs).join(ids, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
-    found = spark.createDataFrame([], "node long, component long")
+    found = sets.sparkSession.createDataFrame([], "node long, component long")
     for turn in count():
-        if turn > 0:
-            # Written, as several steps read it. Components only grow, so a bucket inside one needs no later look.
-            rows = rows.drop("component").join(found.withColumnRenamed("node", "doc"), "doc", "left")
-            rows = stored(rows.withColumn("component", F.coalesce("component", "doc")), "bucket-components")
-            open_ = rows.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            rows = rows.where(F.col("size") > (SMALL if turn > 1 else 1)).join(open_.select("bucket"), "bucket")
-        order = F.struct("met", -F.col("doc")) if turn == 0 else F.struct(F.xxhash64("doc", "bucket", F.lit(turn)), "doc")
-        star = F.struct(order.alias("order"), "doc", "n", "component")
-        chosen = rows.groupBy("bucket").agg(F.max(star).alias("star")).select("bucket", "star.doc", "star.n", "star.component")
-        if turn == 1:
-            chosen = chosen.union(rows.where(F.col("size") <= SMALL).select(chosen.columns)).distinct()
+        # Components are looked up once a set, and a bucket inside one component needs no further look.
+        named = sets.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+        rows = members(named, EARLY if turn == 0 else BANDS)
+        order = F.struct("met", -F.col("doc")) if turn < 2 else F.struct(F.xxhash64("doc", "bucket", F.lit(turn)), "doc")
+        star = F.max(F.struct(order.alias("order"), "doc", "n", "component")).alias("star")
+        spread = rows.groupBy("bucket").agg(star, F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+        spread = spread.where((F.col("low") < F.col("high")) & (F.col("size") > (SMALL if turn > 2 else 1)))
+        chosen = spread.select("bucket", "star.doc", "star.n", "star.component")
+        if turn == 2:
+            small = spread.where(F.col("size") <= SMALL).select("bucket")
+            chosen = chosen.union(rows.join(small, "bucket").select(chosen.columns)).distinct()
         one, two = (x.selectExpr("bucket", f"doc AS {d}", f"n AS n_{d}", f"component AS of_{d}") for x, d in ((chosen, "a"), (rows, "b")))
         pairs = (
             one.join(two, "bucket")
@@ -153,10 +173,10 @@ def similar_pairs(members: DataFrame, docs: DataFrame, size: int, similarity: tu
             .distinct()
         )
         pairs = stored(pairs, "candidate-pairs")
-        fresh = stored(links(pairs, candidates, size, similarity), "links")
+        fresh = pairs if pairs.isEmpty() else stored(links(pairs, candidates, size, similarity), "links")
         if not fresh.isEmpty():
             found = components(found.selectExpr("node AS a", "component AS b").union(fresh))
-        elif turn > 0:
+        elif turn > 1:
             return found
 
 
@@ -181,8 +201,7 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = (80, 100), si
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key).agg(F.min("doc_id").alias("doc"), F.first("buckets").alias("buckets")),
         "distinct-sets",
     )
-    members = sets.select("doc", F.col("n_shingles").alias("n"), F.explode("buckets").alias("bucket"))
-    found = similar_pairs(members, docs, size, similarity)
+    found = similar_pairs(sets.selectExpr("doc", "n_shingles AS n", "buckets"), docs, size, similarity)
     named = sets.join(found.withColumnRenamed("node", "doc"), "doc", "left").select(*key, F.coalesce("component", "doc").alias("component_id"))
     own = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id"))
     return signed.drop("buckets").join(named, key, "left").select(
