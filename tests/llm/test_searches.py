@@ -63,6 +63,22 @@ def test_near_duplicates_match_brute_force(spark):
     assert {(r.doc_id, r.component_id) for r in odd} == {(4, 4), (None, 4), (None, None)}
 
 
+def test_near_copies_in_a_large_family_match_brute_force(spark):
+    """Texts on one template, too far from each other to be linked, with near copies among them."""
+    rng = random.Random(11)
+    template, rows = _prose(rng, 104), []
+    for i in range(600):
+        text = list(template)
+        for at in rng.sample(range(0, 100, 4), 2):
+            text[at : at + 3] = _prose(rng, 3)
+        copy = list(text)
+        for at in rng.sample(range(104), 2):
+            copy[at : at + 1] = _prose(rng, 1)
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(copy))]
+    got = near_duplicates(_table(spark, rows)).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == _components(rows, 80, 100)
+
+
 def test_chunks_cover_texts_and_resist_shifts():
     rng = random.Random(6)
     text = " ".join(_prose(rng, 2000)).encode()

@@ -3,24 +3,22 @@
 Each document's set of shingle hashes is cut into equal ranges and the smallest
 hash of every range kept (one-permutation hashing). An empty range borrows the
 value of a range drawn for it at random (optimal densification). Bands of the
-resulting signature are the buckets. Buckets give star-shaped candidate edges: one centre
-against the other members. Candidates count as links only after their full
+resulting signature are the buckets. Buckets give star-shaped candidate edges: one
+centre against the other members. Candidates count as links only after their full
 shingle sets have been compared.
 
-The first centre of a bucket is its most central member, the one that shares
-buckets with the most documents; in a family of edited copies that is the text
-nearest to all others. A first search covers a few bands, a second one all. A star can miss a link between two of its rays, so
-buckets whose members are not all in one component are searched again: small
-ones completely, larger ones with a new centre in every round, as long as rounds
-find links. As every band has its own centre, a document then meets many members
-of its family, yet the number of pairs grows only in proportion to the documents.
+The centre of a bucket is its most central member, the one that shares buckets with
+the most documents; in a family of edited copies that is the text nearest to all
+others. A first search covers a few bands, a second one all. A star can miss a link
+between two of its rays, so buckets whose members are not all in one component are
+then searched completely: small ones pair by pair, larger ones in blocks of
+documents, whose common shingles are counted by matrix products.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +34,10 @@ SLOTS = BANDS * ROWS
 #: The first search looks at so many bands. They join most copies of a family, and
 #: the search of all bands then only has to pair members of different components.
 EARLY = 6
-#: Buckets of up to so many documents are searched completely.
+#: Buckets of up to so many documents are searched pair by pair, larger ones in blocks.
 SMALL = 8
+#: Shingles in a block, each text counted as 1,000 more; and how many of them are compared at once.
+BLOCK, COLUMNS = 600_000, 4096
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
@@ -141,6 +141,54 @@ def meeting(sets: DataFrame) -> DataFrame:
     return sets.join(early.union(late), "doc")
 
 
+def overlaps(ones: list[np.ndarray], twos: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each set of ``ones`` has in common with each of ``twos``."""
+    found, column, count = np.unique(np.concatenate(ones + twos), return_inverse=True, return_counts=True)
+    column = np.where(count > 1, np.cumsum(count > 1) - 1, -1)[column]
+    row = np.repeat(np.arange(len(ones) + len(twos)), [len(s) for s in ones + twos])
+    row, column = row[column >= 0], column[column >= 0]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    same = np.zeros((len(ones), len(twos)), np.float32)
+    for low in range(0, int((count > 1).sum()), COLUMNS):
+        a, b = np.searchsorted(column, [low, low + COLUMNS])
+        held = np.zeros((len(ones) + len(twos), COLUMNS), np.float32)
+        held[row[a:b], column[a:b] - low] = 1
+        same += held[: len(ones)] @ held[len(ones) :].T
+    return same.astype(np.int64)
+
+
+def crowded_links(around: DataFrame, candidates: DataFrame, size: int, similarity: tuple[int, int]) -> DataFrame:
+    """The pairs of components (``a``, ``b``) that a link between two sets around one centre joins.
+
+    ``around`` has ``centre``, ``doc``, ``n`` and ``component``. The sets around a
+    centre are dealt into blocks, and every two blocks are compared in one go, each
+    set with each other one. The work grows with the square of a family's size, but
+    the rows only with that of its number of blocks.
+    """
+    above, below = similarity
+
+    def compare(group: pa.Table) -> pa.Table:
+        part = next(text_slices(group.combine_chunks().to_batches(), most=1 << 62))
+        sets = shingle_sets(part.data, part.offsets, size)
+        n, (component, block, low, high) = np.array([len(s) for s in sets]), (group[c].to_numpy() for c in ("component", "block", "low", "high"))
+        one, two = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        pairs = np.zeros((0, 2), np.int64)
+        if len(one) and len(two):
+            same = overlaps([sets[i] for i in one], [sets[i] for i in two])
+            near = below * same >= above * (n[one][:, None] + n[two] - same)
+            x, y = np.nonzero(near & (component[one][:, None] != component[two]))
+            pairs = np.unique(np.sort(np.column_stack([component[one[x]], component[two[y]]]), axis=1), axis=0)
+        return pa.table({"a": pa.array(pairs[:, 0], pa.int64()), "b": pa.array(pairs[:, 1], pa.int64())})
+
+    blocks = around.groupBy("centre").agg(F.ceil(F.sum(F.col("n") + 1000) / BLOCK).alias("blocks"))
+    dealt = around.join(blocks, "centre").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.select("centre", "doc", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    both = dealt.join(candidates.withColumnRenamed("doc_id", "doc"), "doc")
+    return both.groupBy("centre", "low", "high").applyInArrow(compare, "a long, b long").distinct()
+
+
 def similar_pairs(sets: DataFrame, docs: DataFrame, size: int, similarity: tuple[int, int]) -> DataFrame:
     """``node`` and ``component`` of all documents with a link.
 
@@ -153,31 +201,35 @@ def similar_pairs(sets: DataFrame, docs: DataFrame, size: int, similarity: tuple
     ids = sets.selectExpr("doc AS doc_id").distinct().hint("merge")
     candidates = stored(texts(docs).join(ids, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
     found = sets.sparkSession.createDataFrame([], "node long, component long")
-    for turn in count():
+    for search in ("early", "stars", "small", "crowded"):
         # Components are looked up once a set, and a bucket inside one component needs no further look.
         named = sets.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-        rows = members(named, EARLY if turn == 0 else BANDS)
-        order = F.struct("met", -F.col("doc")) if turn < 2 else F.struct(F.xxhash64("doc", "bucket", F.lit(turn)), "doc")
-        star = F.max(F.struct(order.alias("order"), "doc", "n", "component")).alias("star")
+        rows = members(named, EARLY if search == "early" else BANDS)
+        star = F.max(F.struct("met", -F.col("doc"), "doc", "n", "component")).alias("star")
         spread = rows.groupBy("bucket").agg(star, F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
-        spread = spread.where((F.col("low") < F.col("high")) & (F.col("size") > (SMALL if turn > 2 else 1)))
-        chosen = spread.select("bucket", "star.doc", "star.n", "star.component")
-        if turn == 2:
-            small = spread.where(F.col("size") <= SMALL).select("bucket")
-            chosen = chosen.union(rows.join(small, "bucket").select(chosen.columns)).distinct()
-        one, two = (x.selectExpr("bucket", f"doc AS {d}", f"n AS n_{d}", f"component AS of_{d}") for x, d in ((chosen, "a"), (rows, "b")))
-        pairs = (
-            one.join(two, "bucket")
-            .where((F.col("of_a") != F.col("of_b")) & (below * F.least("n_a", "n_b") >= above * F.greatest("n_a", "n_b")))
-            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-            .distinct()
-        )
-        pairs = stored(pairs, "candidate-pairs")
-        fresh = pairs if pairs.isEmpty() else stored(links(pairs, candidates, size, similarity), "links")
+        spread = spread.where("low < high")
+        if search == "crowded":
+            # The stars have compared each centre with its buckets.
+            crowded = spread.where(F.col("size") > SMALL).selectExpr("bucket", "star.doc AS centre")
+            around = rows.join(crowded, "bucket").where("doc != centre").select("centre", "doc", "n", "component").distinct()
+            around = stored(around, "crowded-sets")
+            fresh = around if around.isEmpty() else stored(crowded_links(around, candidates, size, similarity), "links")
+        else:
+            chosen = spread.select("bucket", "star.doc", "star.n", "star.component")
+            if search == "small":
+                chosen = rows.join(spread.where(F.col("size") <= SMALL).select("bucket"), "bucket").select(chosen.columns)
+            one, two = (x.selectExpr("bucket", f"doc AS {d}", f"n AS n_{d}", f"component AS of_{d}") for x, d in ((chosen, "a"), (rows, "b")))
+            pairs = (
+                one.join(two, "bucket")
+                .where((F.col("of_a") != F.col("of_b")) & (below * F.least("n_a", "n_b") >= above * F.greatest("n_a", "n_b")))
+                .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+                .distinct()
+            )
+            pairs = stored(pairs, "candidate-pairs")
+            fresh = pairs if pairs.isEmpty() else stored(links(pairs, candidates, size, similarity), "links")
         if not fresh.isEmpty():
             found = components(found.selectExpr("node AS a", "component AS b").union(fresh))
-        elif turn > 1:
-            return found
+    return found
 
 
 def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = (80, 100), size: int = 5) -> DataFrame:
