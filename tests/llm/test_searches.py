@@ -109,6 +109,18 @@ def test_shared_passages_are_found_and_cut(spark):
     assert repeated_passages(_table(spark, [])).collect() == []
 
 
+def test_every_shared_passage_of_260_bytes_is_found(spark):
+    rng = random.Random(12)
+    rows = []
+    for i in range(3000):
+        shared = " ".join(_prose(rng, rng.randint(51, 60)))
+        while len(shared.encode()) < 260:
+            shared += " " + _prose(rng, 1)[0]
+        rows += [(k, " ".join([*_prose(rng, 20), text, *_prose(rng, 20)])) for k, text in ((i, shared), (10_000 + i, shared.upper() if i % 2 and shared.isascii() else shared))]
+    found = {(r.doc_id, r.first_doc_id) for r in repeated_passages(_table(spark, rows)).collect()}
+    assert found == {(10_000 + i, i) for i in range(3000)}
+
+
 def test_benchmark_passages_match_brute_force(spark):
     rng = random.Random(8)
     items = [(i, " ".join(_prose(rng, rng.randint(6, 60)))) for i in range(40)] + [(90, None), (None, "a b c d e f"), (91, "too short")]

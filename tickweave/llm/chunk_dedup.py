@@ -1,9 +1,11 @@
 """Passages that documents share, by content-defined chunking.
 
-A gear hash rolls over the last 32 bytes of a text, and a chunk ends where its
-low bits are zero. Boundaries depend on nearby bytes alone, so text inserted
-before a passage shifts its chunks without changing them. Chunks are grouped by
-digest; neighbouring chunks that an earlier document holds too form a passage.
+A gear hash rolls over the last 16 bytes of a text, and a chunk ends at the smallest
+hash of every 64 bytes in a row (winnowing). Boundaries depend on nearby bytes alone,
+so text inserted before a passage shifts its chunks without changing them, and no
+chunk of ordinary text is longer than 64 bytes. Common text of 260 bytes therefore
+always holds 100 bytes of whole common chunks. Chunks are grouped by digest;
+neighbouring chunks that an earlier document holds too form a passage.
 """
 
 from __future__ import annotations
@@ -16,42 +18,45 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickweave.llm.tables import read_table, stored, texts
-from tickweave.llm.text_arrays import random_table, span_hashes, text_slices
+from tickweave.llm.text_arrays import FOLD, random_table, span_hashes, text_slices
 
-GEAR = (random_table(256, 41) >> np.uint64(32)).astype(np.uint32)
-SHORTEST, LONGEST, MASK = 16, 256, np.uint32(31)
+GEAR = (random_table(256, 41) >> np.uint64(32)).astype(np.int64)[FOLD]
+REACH, WINDOW, LONGEST = 16, 64, 256
+#: A digest covers so many bytes at least, those before a shorter chunk included, so common words don't match.
+DIGESTED = 32
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash after each byte: the gear values of the last 32 bytes, each shifted by its distance."""
+    """16-bit hash after each byte: the gear values of the last 16 bytes, each shifted by its distance."""
     hashes, reach = GEAR[data], 1
-    while reach < 32:  # joining two neighbouring windows doubles the reach
+    while reach < REACH:  # joining two neighbouring windows doubles the reach
         joined = hashes.copy()
-        joined[reach:] += hashes[:-reach] << np.uint32(reach)
+        joined[reach:] += hashes[:-reach] << reach
         hashes, reach = joined, reach * 2
-    return hashes
+    return hashes & 0xFFFF
 
 
 def chunk_ends(data: np.ndarray) -> list[int]:
     """Where the chunks of one text end, never inside a character."""
     starts_character = np.append((data[1:] & 0xC0) != 0x80, True)
-    mixed = gear_hashes(data) >> np.uint32(20)  # low bits forget all but the last bytes
+    hashes = np.where(starts_character[: len(data)], gear_hashes(data), 1 << 16)
+    least, reach = hashes << 40 | np.arange(len(data)), 1
+    while reach < WINDOW and len(least) > reach:
+        least, reach = np.minimum(least[:-reach], least[reach:]), reach * 2
+    cuts = np.unique(least & (1 << 40) - 1) if reach == WINDOW else np.zeros(0, np.int64)
+    # Text that repeats itself within a few bytes has the same smallest hash again and again; its first one counts.
+    again = (np.diff(cuts) < REACH) & (np.diff(hashes[cuts]) == 0)
     ends, last = [], 0
-    for cut in (np.flatnonzero(((mixed & MASK) == 0) & starts_character) + 1).tolist():
+    for cut in [*(cuts[np.append(True, ~again)[: len(cuts)]] + 1).tolist(), len(data)]:
         while cut - last > LONGEST:
             last += LONGEST
             while not starts_character[last - 1]:
                 last -= 1
             ends.append(last)
-        if cut - last >= SHORTEST:
+        if cut > last:
             ends.append(cut)
             last = cut
-    while len(data) - last > LONGEST:
-        last += LONGEST
-        while not starts_character[last - 1]:
-            last -= 1
-        ends.append(last)
-    return ends + [len(data)] * (len(data) > last)
+    return ends
 
 
 def chunks(docs: DataFrame) -> DataFrame:
@@ -63,12 +68,13 @@ def chunks(docs: DataFrame) -> DataFrame:
             n = [len(e) for e in ends]
             end, base = np.concatenate(ends), np.repeat(part.offsets[:-1], n)
             start = np.concatenate([np.append(0, e[:-1])[: len(e)] for e in ends]).astype(np.int64)
+            digested = base + np.maximum(0, np.minimum(start, end - DIGESTED))
             yield pa.record_batch(
                 {
                     "doc_id": part.rows.column("doc_id").take(pa.array(np.repeat(np.arange(len(n)), n))),
                     "start": pa.array(start, pa.int64()),
                     "end": pa.array(end, pa.int64()),
-                    "digest": pa.array(span_hashes(part.data, base + start, base + end).view(np.int64)),
+                    "digest": pa.array(span_hashes(part.data, digested, base + end).view(np.int64)),
                 }
             )
 
