@@ -122,6 +122,44 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mix(out)
 
 
+# The two largest primes below 2**31, and a base for each.
+_PRIMES = ((2_147_483_647, 1_220_703_125), (2_147_483_629, 1_583_458_089))
+
+
+@lru_cache(maxsize=2)
+def _prime_powers(size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Powers of each base and of its inverse, modulo its prime, built by doubling."""
+    out = []
+    for prime, base in _PRIMES:
+        both = []
+        for root in (base, pow(base, -1, prime)):
+            values = np.ones(1, np.uint64)
+            while len(values) < size:
+                values = np.concatenate((values, values * np.uint64(pow(root, len(values), prime)) % np.uint64(prime)))
+            both.append(values[:size])
+        out.append((both[0], both[1]))
+    return out
+
+
+def exact_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """62-bit hashes of ordered byte ranges that don't overlap, taken modulo two primes; case counts."""
+    out, i = np.zeros(len(start), np.uint64), 0
+    while i < len(start):
+        j = max(i + 1, int(np.searchsorted(end, start[i] + SLICE_BYTES, "right")))
+        piece = data[start[i] : end[j - 1]].astype(np.uint64) + np.uint64(1)
+        a, b = start[i:j] - start[i], end[i:j] - start[i]
+        powers = _prime_powers(1 << max(21, int(len(piece)).bit_length()))
+        for (prime, _), (up, down) in zip(_PRIMES, powers):
+            terms = piece * up[: len(piece)]
+            if len(piece) > SLICE_BYTES:  # one long range: smaller terms keep the sum below 2**64
+                terms %= np.uint64(prime)
+            sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms)))
+            part = (sums[b] - sums[a]) % np.uint64(prime) * down[a] % np.uint64(prime)
+            out[i:j] = (out[i:j] << np.uint64(31)) | part
+        i = j
+    return out
+
+
 def shingle_hashes(word: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words within a row, in order, and each row's first one.
 
