@@ -27,8 +27,8 @@ END = dt.date(2024, 12, 31)
 class BoostingSettings:
     """Boosted-tree settings shared by the return and direction models.
 
-    ``l1`` and ``l2`` leaf penalties are recorded for completeness; Spark
-    MLlib's gradient-boosted trees have no leaf penalties, so they are unused.
+    Each tree draws ``row_sampling`` of the rows and ``feature_sampling`` of the
+    features; ``l1`` and ``l2`` are the leaf penalties.
     """
 
     rounds: int = 1000

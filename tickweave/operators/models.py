@@ -1,27 +1,17 @@
-"""Boosted-tree models with Spark MLlib, and the tables that explain them.
+"""The return and direction models, and the tables that explain them.
 
 Feature vectors are assembled from long feature tables: one row per date
 with the values ordered by feature name, so every row has the same layout.
-Training, scoring and per-round test losses are MLlib jobs; importances come
-from the fitted model.
-
-MLlib's gradient-boosted trees are first-order and have no L1/L2 leaf
-penalties, so predictions are not comparable number for number with
-second-order boosting libraries; the settings otherwise match.
+The models are boosted trees (``tickweave.operators.boosting``).
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from tickweave.config import BoostingSettings
+from tickweave.operators.boosting import BoostedTrees, fit_trees
 
 
 def feature_names(long: DataFrame) -> list[str]:
@@ -52,83 +42,39 @@ def assemble_features(long: DataFrame, label: str) -> DataFrame:
     )
 
 
-def _boosting_params(s: BoostingSettings) -> dict:
-    return dict(
-        maxIter=s.rounds,
-        maxDepth=s.depth,
-        stepSize=s.learning_rate,
-        subsamplingRate=s.row_sampling,
-        featureSubsetStrategy=str(s.feature_sampling),
-        maxBins=s.bins,
-        seed=s.seed,
-    )
-
-
-def _vectors(matrix: DataFrame) -> DataFrame:
-    return matrix.withColumn("fvec", array_to_vector("features"))
-
+def fit_regressor(train: DataFrame, settings: BoostingSettings) -> BoostedTrees:
+    """Boosted regression trees on half the squared error."""
+    return fit_trees(train, "regression", settings)
 
-def fit_regressor(train: DataFrame, settings: BoostingSettings) -> GBTRegressionModel:
-    """Boosted regression trees with squared-error loss."""
-    est = GBTRegressor(
-        featuresCol="fvec", labelCol="label", lossType="squared", **_boosting_params(settings)
-    )
-    return est.fit(_vectors(train))
 
+def fit_classifier(train: DataFrame, settings: BoostingSettings) -> BoostedTrees:
+    """Boosted classification trees on the log loss."""
+    return fit_trees(train, "classification", settings)
 
-def fit_classifier(train: DataFrame, settings: BoostingSettings) -> GBTClassificationModel:
-    """Boosted classification trees with logistic loss."""
-    est = GBTClassifier(
-        featuresCol="fvec", labelCol="label", lossType="logistic", **_boosting_params(settings)
-    )
-    return est.fit(_vectors(train))
 
+def predict_return(model: BoostedTrees, rows: DataFrame, keys: tuple[str, ...] = ("date",)) -> DataFrame:
+    """``keys``, ``actual`` (the label) and ``predicted`` for each row."""
+    return model.predict(rows.withColumn("actual", F.col("label")), [*keys, "actual"])
 
-def predict_return(model: GBTRegressionModel, rows: DataFrame) -> DataFrame:
-    """``date``, ``actual`` (the label) and ``predicted`` for each row."""
-    out = model.transform(_vectors(rows))
-    return out.select("date", F.col("label").alias("actual"), F.col("prediction").alias("predicted"))
 
-
-def predict_direction(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
+def predict_direction(model: BoostedTrees, rows: DataFrame) -> DataFrame:
     """``date``, ``label``, ``prediction`` and the class-1 ``probability``.
 
     The prediction follows from the probability exactly: 1 when above 0.5.
     """
-    out = model.transform(_vectors(rows))
-    prob = vector_to_array("probability")[1]
+    out = model.predict(rows, ["date", "label"], "probability")
     return out.select(
         "date",
         F.col("label").cast("int").alias("label"),
-        (prob > 0.5).cast("int").alias("prediction"),
-        prob.alias("probability"),
+        (F.col("probability") > 0.5).cast("int").alias("prediction"),
+        "probability",
     )
 
 
-def learning_curve(
-    spark: SparkSession, model, rows: DataFrame, kind: str
-) -> DataFrame:
-    """Test loss after each boosting round, in one pass over ``rows``.
-
-    MLlib reports the mean squared error for squared loss, so its square
-    root is the RMSE; for logistic loss it reports twice the mean log loss
-    (its margin is half the log-odds), so it is halved.
-    """
-    vec = _vectors(rows)
-    if kind == "regression":
-        losses = [math.sqrt(v) for v in model.evaluateEachIteration(vec, "squared")]
-    else:
-        losses = [v / 2 for v in model.evaluateEachIteration(vec)]
-    schema = StructType(
-        [
-            StructField("model", StringType(), False),
-            StructField("round", IntegerType(), False),
-            StructField("loss", DoubleType(), True),
-        ]
-    )
-    return spark.createDataFrame(
-        [(kind, i + 1, float(v)) for i, v in enumerate(losses)], schema
-    )
+def learning_curve(spark: SparkSession, model: BoostedTrees, rows: DataFrame) -> DataFrame:
+    """Loss on ``rows`` after each boosting round, in one pass; NULL without rows."""
+    rounds = spark.range(1, len(model.threshold) + 1).select(F.col("id").cast("int").alias("round"))
+    return rounds.join(model.losses(rows), "round", "left").select(F.lit(model.kind).alias("model"), "round", "loss")
 
 
 def best_iteration(curve: DataFrame) -> DataFrame:
@@ -138,21 +84,12 @@ def best_iteration(curve: DataFrame) -> DataFrame:
     return ranked.where(F.col("_r") == 1).select("model", "round", "loss")
 
 
-def feature_importance(
-    spark: SparkSession, model, names: list[str], kind: str
-) -> DataFrame:
+def feature_importance(spark: SparkSession, model: BoostedTrees, names: list[str]) -> DataFrame:
     """Each feature's share of the model's split gain (0 when unused)."""
-    imp = model.featureImportances.toArray()
-    schema = StructType(
-        [
-            StructField("model", StringType(), False),
-            StructField("feature", StringType(), False),
-            StructField("importance", DoubleType(), False),
-        ]
-    )
-    return spark.createDataFrame(
-        [(kind, n, float(imp[i]) if i < len(imp) else 0.0) for i, n in enumerate(names)], schema
-    )
+    total = float(model.gains.sum()) or 1.0
+    gains = dict(zip(names, (model.gains / total).tolist()))
+    rows = [(model.kind, n, gains.get(n, 0.0)) for n in names]
+    return spark.createDataFrame(rows, "model string, feature string, importance double")
 
 
 def ranked_features(importance: DataFrame, k: int = 10, top: bool = True) -> DataFrame:

@@ -74,17 +74,17 @@ def run_experiment(
     else:
         model = ML.fit_classifier(train, settings)
         preds = ML.predict_direction(model, test)
-    model.write().overwrite().save(f"{folder}/model")
+    model.save(spark, f"{folder}/model")
     _write(preds, f"{folder}/predictions")
     preds = spark.read.parquet(f"{folder}/predictions")
 
-    curve = ML.learning_curve(spark, model, test, kind)
+    curve = ML.learning_curve(spark, model, test)
     _write(curve, f"{folder}/curve")
     curve = spark.read.parquet(f"{folder}/curve")
     best = ML.best_iteration(curve)
     _write(best, f"{folder}/best")
 
-    importance = ML.feature_importance(spark, model, names, kind)
+    importance = ML.feature_importance(spark, model, names)
     _write(importance, f"{folder}/importance")
     importance = spark.read.parquet(f"{folder}/importance")
     top = ML.ranked_features(importance, 10, top=True)
