@@ -15,7 +15,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tickweave.sources import landing
+from tickweave.sources import landing, versions
 from tickweave.sources.schemas import PRICE_BARS
 from tickweave.streaming import landing as SL
 
@@ -97,13 +97,46 @@ def test_merge_equals_full_landing_and_is_idempotent(spark):
 
 def test_merge_into_a_table_it_cannot_read_loses_nothing(spark):
     path, raw = _folder(spark), _bars(spark)
-    landing.land(raw, landing.PRICE_BARS, path)
-    older = path + "-older"
-    spark.read.parquet(path).drop("adj_close").write.partitionBy(landing.PARTITION).parquet(older)
-    before = spark.read.parquet(older).count()
+    versions.write(landing.winners(raw, landing.PRICE_BARS).drop("adj_close"), path)
+    before = versions.read(spark, path).count()
     with pytest.raises(AnalysisException):
-        landing.merge_into(spark, older, landing.PRICE_BARS, raw.limit(1))
-    assert spark.read.parquet(older).count() == before > 1
+        landing.merge_into(spark, path, landing.PRICE_BARS, raw.limit(1))
+    assert versions.read(spark, path).count() == before > 1
+
+
+@pytest.mark.parametrize("earlier_rows", [0, 4])
+def test_a_merge_that_breaks_off_changes_nothing_and_can_be_repeated(spark, monkeypatch, earlier_rows):
+    """Stopped in the first write or a later one, after its files and before its version."""
+    path, raw, spec = _folder(spark), _bars(spark), landing.PRICE_BARS
+    if earlier_rows:
+        landing.merge_into(spark, path, spec, raw.limit(earlier_rows))
+    before = sorted(landing.read_clean(spark, path, spec).collect())
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, "_publish", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            landing.merge_into(spark, path, spec, raw)
+    assert sorted(landing.read_clean(spark, path, spec).collect()) == before
+    landing.merge_into(spark, path, spec, raw)
+    assert sorted(landing.read_clean(spark, path, spec).collect()) == sorted(_clean(spark, raw).collect())
+
+
+def test_versions_stay_readable_and_can_be_restored(spark):
+    path, raw, spec = _folder(spark), _bars(spark), landing.PRICE_BARS
+    march = raw.where("date < '2024-04-01'")
+    one = landing.merge_into(spark, path, spec, march)
+    held = landing.read_clean(spark, path, spec)
+    two = landing.merge_into(spark, path, spec, raw.where("date >= '2024-04-01'"))
+    assert (one.number, two.number) == (1, 2) and two.months["2024-03-01"] == one.months["2024-03-01"]
+    counts = [landing.read_clean(spark, path, spec, number=n).count() for n in (1, 2)]
+    assert counts == [3, 4] and held.count() == 3
+    assert versions.restore(spark, path, 1).number == 3
+    assert landing.read_clean(spark, path, spec).count() == 3
+    with pytest.raises(ValueError):
+        versions.restore(spark, path, 9)
 
 
 def test_stream_survives_restart(spark):

@@ -1,6 +1,6 @@
 """Job entry points: each takes a session and the folder of raw tables.
 
-Every function lands the raw tables (once per process), builds its result as
+Every function lands the raw tables it reads (once per process), builds its result as
 a DataFrame plan over the landed tables and returns it. Functions whose job
 writes a dataset write it below the output root (see ``tickweave.session``),
 replacing the previous copy, and return the written table read back. The
@@ -32,7 +32,6 @@ from tickweave.plans import experiments as EX
 from tickweave.plans import forecasts as FC
 from tickweave.plans import macro as M
 from tickweave.plans import market as K
-from tickweave.session import area
 from tickweave.sources import landing
 from tickweave.sources.csv import read_csv, write_csv
 from tickweave.sources.landed import Landed, landed_tables
@@ -74,7 +73,7 @@ def written_once(build):
 def dataset_dir(spark: SparkSession, base: str, cfg: JobConfig, *parts: str) -> str:
     """Folder of datasets built from ``base`` with the data settings of ``cfg``."""
     folder = settings_folder("datasets", data_settings(cfg), data_settings(DEFAULT))
-    return area(spark, base, folder, *parts)
+    return _landed(spark, base).folder(spark, folder, *parts)
 
 
 def publish(
@@ -101,6 +100,7 @@ def publish(
 def inputs(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> D.Inputs:
     """Clean inputs of the job, pruned to its date range."""
     lt = _landed(spark, base)
+    lt.ready(spark, "price_bars", "index_levels", "macro_observations")
     return D.Inputs(
         bars=lt.clean(spark, "price_bars", cfg.start, cfg.end),
         members=read_raw(spark, base, "index_members"),
@@ -116,7 +116,7 @@ def _write_modeling(spark: SparkSession, base: str, cfg: JobConfig, causal: bool
     fill windows. The per-date part has one row per trading day.
     """
     name = "modeling_dataset_causal" if causal else "modeling_dataset"
-    built = D.modeling(inputs(spark, base, cfg), cfg, causal, panel=_panel(spark, base, cfg))
+    built = D.modeling(inputs(spark, base, cfg), cfg, causal, panel=written_panel(spark, base, cfg))
     rows = publish(spark, built.rows, base, name, cfg, report_nulls=not causal)
     day_cols = ["index_close", "target_return", *cfg.macro_columns]
     daily = rows.groupBy("date").agg(*[F.max(c).alias(c) for c in day_cols])
@@ -215,7 +215,7 @@ def value_range(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> Dat
 
 
 @written_once
-def _panel(spark: SparkSession, base: str, cfg: JobConfig) -> DataFrame:
+def written_panel(spark: SparkSession, base: str, cfg: JobConfig) -> DataFrame:
     """The price panel as a written hand-off, with its missing-value reports."""
     inp = inputs(spark, base, cfg)
     panel = K.stock_panel(inp.bars, inp.members, cfg)
@@ -229,20 +229,20 @@ def stock_panel(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> Dat
     """Price panel of the requested symbols on the union of their dates;
     written with its missing-value reports and its wide form."""
     widen_panel(spark, base, cfg)
-    return _panel(spark, base, cfg)
+    return written_panel(spark, base, cfg)
 
 
 @written_once
 def widen_panel(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """The price panel pivoted to one row per date and a column per symbol and field."""
-    return publish(spark, K.widen_panel(_panel(spark, base, cfg)), base, "stock_panel_wide", cfg)
+    return publish(spark, K.widen_panel(written_panel(spark, base, cfg)), base, "stock_panel_wide", cfg)
 
 
 @written_once
 def target_spine(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Panel rows on target days with the index close and target attached."""
     inp = inputs(spark, base, cfg)
-    spine = K.target_spine(_panel(spark, base, cfg), K.index_target(inp.levels, cfg))
+    spine = K.target_spine(written_panel(spark, base, cfg), K.index_target(inp.levels, cfg))
     out = publish(spark, spine, base, "target_spine", cfg)
     P.table_shape("target_spine", out).write.mode("overwrite").parquet(
         dataset_dir(spark, base, cfg, "target_spine_shape")
@@ -252,27 +252,27 @@ def target_spine(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> Da
 
 def drop_incomplete(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Panel rows without a missing bar field."""
-    return K.drop_incomplete(_panel(spark, base, cfg))
+    return K.drop_incomplete(written_panel(spark, base, cfg))
 
 
 def null_total(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Missing cells of the price panel."""
-    return K.null_cells(_panel(spark, base, cfg))
+    return K.null_cells(written_panel(spark, base, cfg))
 
 
 def incomplete_rows(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Panel rows and how many the complete-case filter would remove."""
-    return K.incomplete_panel_rows(_panel(spark, base, cfg))
+    return K.incomplete_panel_rows(written_panel(spark, base, cfg))
 
 
 def forward_fill(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Per symbol, last known close and volume carried over panel gaps."""
-    return K.panel_fills(_panel(spark, base, cfg))[0]
+    return K.panel_fills(written_panel(spark, base, cfg))[0]
 
 
 def backward_fill(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Per symbol, panel gaps filled with the next known close and volume."""
-    return K.panel_fills(_panel(spark, base, cfg))[1]
+    return K.panel_fills(written_panel(spark, base, cfg))[1]
 
 
 # ---------------------------------------------------------------- per-symbol windows
@@ -587,7 +587,7 @@ def listing_check(spark: SparkSession, base: str) -> DataFrame:
 
 def csv_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Clean bars written as CSV with a header and read back with their schema."""
-    path = area(spark, base, "csv", "price_bars")
+    path = _landed(spark, base).folder(spark, "csv", "price_bars")
     bars = _bars(spark, base)
     write_csv(bars, path)
     return read_csv(spark, path, bars.schema)
@@ -696,7 +696,7 @@ def _experiment(spark, base, kind, causal, cfg, key) -> EX.Experiment:
         build = _regression_features if kind == "regression" else _classification_features
         long = build(spark, base, cfg).long
     name = f"{kind}_causal" if causal else kind
-    folder = area(spark, base, settings_folder("experiments", cfg), name)
+    folder = _landed(spark, base).folder(spark, settings_folder("experiments", cfg), name)
     found = EX.run_experiment(spark, long, kind, folder, cfg)
     _EXPERIMENTS[key] = found
     return found
@@ -820,8 +820,8 @@ def forecast_run(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> Da
     runs = [(k, c) for k in ("regression", "classification") for c in (False, True)]
     with ThreadPoolExecutor(max_workers=len(runs)) as pool:
         done = list(pool.map(lambda kc: experiment(spark, base, kc[0], kc[1], cfg), runs))
-    landed = _landed(spark, base).paths
-    written = [(f"ingest_{n}", landed[n]) for n in ("price_bars", "index_levels", "macro_observations")]
+    lt = _landed(spark, base)
+    written = [(f"ingest_{n}", lt.location(spark, n)) for n in ("price_bars", "index_levels", "macro_observations")]
     written += [(name, dataset_dir(spark, base, cfg, name)) for name in RUN_DATASETS]
     for (kind, causal), ex in zip(runs, done):
         name = f"{kind}_experiment" + ("_causal" if causal else "")

@@ -20,6 +20,7 @@ days only, and the scaler is fitted on training days.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -60,20 +61,27 @@ def modeling(
     cfg: JobConfig = DEFAULT,
     causal: bool = False,
     panel: DataFrame | None = None,
+    target: DataFrame | None = None,
+    published: DataFrame | None = None,
 ) -> Modeling:
     """Build the modeling table, classic or causal.
 
     ``panel`` is an already built price panel (for example the written one);
-    without it the panel is built from the inputs.
+    without it the panel is built from the inputs. The same holds for ``target``.
+    With ``published`` (raw macro observations), the causal table takes the values
+    published by each day instead of the latest period's.
     """
     if panel is None:
         panel = stock_panel(inputs.bars, inputs.members, cfg)
-    target = index_target(inputs.levels, cfg)
+    if target is None:
+        target = index_target(inputs.levels, cfg)
     spine = target_spine(panel, target)
     spine_dates = spine.select("date").distinct()
     wide = M.macro_wide(M.macro_rows(inputs.macro, cfg), cfg)
     if causal:
         macro_daily = M.asof_join(spine_dates, wide, cfg)
+        if published is not None:
+            macro_daily = M.known_wide(spine_dates, published, cfg)
         stocks = W.fill_forward(spine, PANEL_FIELDS, keys=["symbol"])
     else:
         macro_daily = M.carry_join(spine_dates, M.macro_grid(wide, cfg), cfg)
@@ -263,6 +271,37 @@ def classification_features(
     return FeatureSet(long, before, returns)
 
 
+def next_day_features(m: Modeling, kind: str, day: dt.date, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The leak-free features of ``kind`` for ``day``, whose target is unknown, and for all complete days before it.
+
+    Scaled features use the days before ``day`` only. Features missing on ``day`` stay NULL.
+    """
+    feats, names = _daily_features(m.daily, kind, cfg, causal=True)
+    feats = feats.withColumn("label", (F.col("target_return") > 0).cast("int"))
+    returns = symbol_returns(m.rows)
+    earlier = F.col("date") < F.lit(day)
+    before = checkpointed(_completeness(feats, returns, names, cfg))
+    kept = before.where((earlier & F.col("complete")) | (F.col("date") == F.lit(day)))
+    if kind == "regression":
+        kept = zscore_columns(kept, _scaled(cfg), fit_on=earlier)
+    return _long(kept, returns, names, ("target_return", "label"))
+
+
+def rescaled(long: DataFrame, fit_on: Column, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """A long regression dataset with its scaled features z-scored anew, over the dates matching ``fit_on``.
+
+    Scaling twice equals scaling once by the later fit. The statistics have one row
+    per scaled feature.
+    """
+    value, scaled = F.col("value"), F.col("feature").isin(_scaled(cfg))
+    fits = long.where(scaled & fit_on).groupBy("feature").agg(
+        F.avg(value).alias("mean"), F.stddev_pop(value).alias("std"), (F.min(value) == F.max(value)).alias("constant")
+    )
+    z = F.when(F.col("constant"), 0.0).otherwise((value - F.col("mean")) / F.col("std"))
+    joined = long.join(F.broadcast(fits), "feature", "left")
+    return joined.withColumn("value", F.when(scaled, z).otherwise(value)).select(long.columns)
+
+
 def regression_dataset(
     m: Modeling, cfg: JobConfig = DEFAULT, causal: bool = False
 ) -> DataFrame:

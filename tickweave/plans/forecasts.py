@@ -10,7 +10,7 @@ broadcasts it while its estimated size is below
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.operators import metrics as MT
@@ -88,6 +88,32 @@ def direction_timeline(scored: DataFrame) -> DataFrame:
     )
 
 
+def backtest_days(scored: DataFrame) -> DataFrame:
+    """What a run's forecasts would have made of 1 by the end of each day.
+
+    ``strategy_value`` holds the index only after a forecast of a rise, and
+    ``hold_value`` always. ``drawdown`` is the strategy's fall below its highest value
+    so far. Returns are multiplied in date order, so a total loss stays one.
+    """
+    so_far = W.series_window(["run_id", "index_id"]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = F.when(F.col("prediction") == 1, F.col("actual")).otherwise(0.0)
+    values = scored.select(
+        "run_id", "index_id", "date", "prediction",
+        F.product(1 + held).over(so_far).alias("strategy_value"), F.product(1 + F.col("actual")).over(so_far).alias("hold_value"),
+    )
+    peak = F.greatest(F.lit(1.0), F.max("strategy_value").over(so_far))
+    return values.withColumn("drawdown", 1 - F.col("strategy_value") / peak)
+
+
+def backtest(days: DataFrame) -> DataFrame:
+    """One row per run and index from its ``backtest_days``."""
+    return days.groupBy("run_id", "index_id").agg(
+        F.count(F.lit(1)).alias("days"), F.count_if(F.col("prediction") == 1).alias("days_held"),
+        (F.max_by("strategy_value", "date") - 1).alias("strategy_return"),
+        (F.max_by("hold_value", "date") - 1).alias("hold_return"), F.max("drawdown").alias("max_drawdown"),
+    )
+
+
 def rmse_by_run(scored: DataFrame) -> DataFrame:
     return MT.rmse(scored, RUN)
 

@@ -134,6 +134,15 @@ def known_asof(
     )
 
 
+def known_wide(
+    dates: DataFrame, raw_observations: DataFrame, cfg: JobConfig = DEFAULT
+) -> DataFrame:
+    """``known_asof`` with one row per date and a column per series."""
+    known = known_asof(dates, raw_observations, cfg)
+    wide = known.groupBy("date").pivot("series_id", list(cfg.series)).agg(F.max("value"))
+    return wide.select("date", *[F.col(s).alias(s.lower()) for s in cfg.series])
+
+
 def missing_timeline(wide: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
     """Whether each series is missing on each date of the raw grid (1) or not (0)."""
     pairs = F.array(

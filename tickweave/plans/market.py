@@ -20,21 +20,24 @@ from tickweave.sources.scans import requested_symbols, scan_bars, scan_index
 PANEL_FIELDS = ("open", "high", "low", "close", "volume")
 
 
-def index_target(levels: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """The target index's close and its next-day return.
+def index_closes(levels: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The target index's close and its next-day return, NULL on the last date.
 
     ``target_return`` is the next row's close over this close, minus 1, where
-    the next row is the next later date of the scanned range however far
-    away. The last date has no successor and is dropped.
+    the next row is the next later date of the scanned range however far away.
     """
     rows = scan_index(levels, cfg.index_id, cfg.start, cfg.end)
     w = W.series_window(["index_id"])
-    out = rows.select(
+    return rows.select(
         "date",
         F.col("close").alias("index_close"),
         W.forward_return("close", w).alias("target_return"),
     )
-    return out.where(F.col("target_return").isNotNull())
+
+
+def index_target(levels: DataFrame, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """``index_closes`` without the last date, which has no successor."""
+    return index_closes(levels, cfg).where(F.col("target_return").isNotNull())
 
 
 def direction_label(target: DataFrame) -> DataFrame:

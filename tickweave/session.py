@@ -69,7 +69,8 @@ def area(spark: SparkSession, source_dir: str, *parts: str) -> str:
     Tables of different inputs never share a folder, so lazily read results of
     one input stay valid while another input is processed.
     """
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    place = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     work_dir(spark)
     return "/".join([output_root(spark), tag, *parts])
 
@@ -104,8 +105,17 @@ def checkpointed(df):
     return df.checkpoint(eager=True)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything is stored at ``path``, on any file system that Spark reads."""
+def file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path`` and the path in its terms, for any store that Spark reads."""
     sc = spark.sparkContext
     where = sc._jvm.org.apache.hadoop.fs.Path(path)
-    return where.getFileSystem(sc._jsc.hadoopConfiguration()).exists(where)
+    return where.getFileSystem(sc._jsc.hadoopConfiguration()), where
+
+
+def path_mark(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """Bytes, files and time of change of what is stored at ``path``; None if nothing is."""
+    fs, where = file_system(spark, path)
+    if not fs.exists(where):
+        return None
+    content = fs.getContentSummary(where)
+    return content.getLength(), content.getFileCount(), fs.getFileStatus(where).getModificationTime()

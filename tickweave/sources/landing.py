@@ -7,9 +7,10 @@ landed table with the rule's name in ``rule``; they are the quarantine, and
 they keep their key out of the clean view. An older valid version never
 replaces a quarantined winner.
 
-The landed table is Parquet partitioned by the month of ``date``. Newly
-fetched rows mostly touch recent months, so merges rewrite only the months a
-batch touches (dynamic partition overwrite) instead of the whole table.
+The landed table is Parquet partitioned by the month of ``date``, in numbered
+versions (``tickweave.sources.versions``). Newly fetched rows mostly touch recent
+months, so merges write only the months a batch touches; a merge that breaks off
+leaves the table as it was.
 
 Deduplication is an aggregation (``max_by`` over the version), not a window:
 Spark combines repeated rows on the map side before the shuffle, so a key
@@ -18,16 +19,17 @@ with very many copies never lands whole in one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickweave.functions.columns import clean_doubles, is_weekend, month_start
-from tickweave.session import checkpointed, path_exists
-
-PARTITION = "month"
+from tickweave.sources import versions
+from tickweave.sources.schemas import RAW_TABLES
 
 
 @dataclass(frozen=True)
@@ -133,43 +135,38 @@ def quarantine_view(landed: DataFrame, spec: LandingSpec) -> DataFrame:
     return landed.where(F.col("rule").isNotNull()).select(*spec.columns, "rule")
 
 
-def _by_month(df: DataFrame) -> DataFrame:
-    """Rows grouped by month for writing, in partitions sized by adaptive
-    execution: large months are split and small ones combined, so each
-    month is written as a few files of the advisory size, not one file per
-    task and month."""
-    return df.withColumn(PARTITION, month_start("date")).hint("rebalance", PARTITION)
-
-
-def write_landed(winners_df: DataFrame, path: str) -> None:
-    """Replace the landed table at ``path`` with ``winners_df``."""
-    _by_month(winners_df).write.mode("overwrite").partitionBy(PARTITION).parquet(path)
-
-
-def land(raw: DataFrame, spec: LandingSpec, path: str) -> None:
-    """Land a raw table: keep each key's winner and write the landed table."""
-    write_landed(winners(raw, spec), path)
+def land(raw: DataFrame, spec: LandingSpec, path: str) -> versions.Version:
+    """Land a raw table: publish each key's winner as the whole table at ``path``."""
+    return versions.write(winners(raw, spec), path)
 
 
 def read_landed(
-    spark: SparkSession, path: str, spec: LandingSpec, months: Sequence | None = None
+    spark: SparkSession,
+    path: str,
+    spec: LandingSpec,
+    months: Sequence | None = None,
+    first: dt.date | None = None,
+    last: dt.date | None = None,
+    number: int | None = None,
 ) -> DataFrame:
     """All winners of a landed table, clean and quarantined, with ``rule``.
 
-    ``months`` (first days of months) restricts the read to those month
-    partitions, so other months' files are never listed or opened.
+    ``months`` (first days of months), or dates in the ``first`` and ``last`` month,
+    restrict the read; ``number`` reads an earlier version. A table without rows,
+    or not written yet, is empty.
     """
-    df = spark.read.parquet(path)
-    if months is not None:
-        df = df.where(F.col(PARTITION).isin(list(months)))
+    df = versions.read(spark, path, first, last, months, number)
+    if df is None:
+        types = RAW_TABLES[spec.name]
+        df = spark.createDataFrame([], StructType([types[c] for c in spec.columns])).withColumn("rule", F.lit(None).cast("string"))
     return df.select(*spec.columns, "rule")
 
 
 def read_clean(
-    spark: SparkSession, path: str, spec: LandingSpec, months: Sequence | None = None
+    spark: SparkSession, path: str, spec: LandingSpec, months: Sequence | None = None, number: int | None = None
 ) -> DataFrame:
-    """The clean rows of a landed table (optionally of some months only)."""
-    return clean_view(read_landed(spark, path, spec, months), spec)
+    """The clean rows of a landed table (optionally of some months or an earlier version)."""
+    return clean_view(read_landed(spark, path, spec, months, number=number), spec)
 
 
 def merge_into(
@@ -178,14 +175,15 @@ def merge_into(
     spec: LandingSpec,
     batch: DataFrame,
     months: Sequence | None = None,
-) -> None:
-    """Merge newly fetched raw rows into the landed table at ``path`` in place.
+) -> versions.Version | None:
+    """Merge newly fetched raw rows into the landed table at ``path``.
 
     For each key the newest version among the stored winner and the batch
     wins and is checked again; an invalid winner stays as quarantine. Only
-    the months the batch touches are read and rewritten. The merge is
-    idempotent: merging the same batch twice leaves the table unchanged,
-    which makes at-least-once replays of a batch safe.
+    the months the batch touches are read and written, and readers see them
+    together. Merging the same batch twice leaves the rows unchanged, which
+    makes at-least-once replays of a batch safe. Returns the published version,
+    or None for an empty batch.
     """
     if months is None:
         # The months of a batch are bounded by the calendar, so this list is small.
@@ -193,18 +191,6 @@ def merge_into(
             r[0] for r in batch.select(month_start("date").alias("m")).distinct().collect()
         ]
     if not months:
-        return
-    candidates = batch.select(*spec.columns)
-    # Only a missing table counts as empty. Any other failure to read it ends the
-    # merge, or the stored rows of these months would be overwritten.
-    if path_exists(spark, path):
-        stored = spark.read.parquet(path).where(F.col(PARTITION).isin(list(months)))
-        candidates = stored.select(*spec.columns).unionByName(candidates)
-    # Cut the lineage to the stored files before overwriting their months.
-    merged = checkpointed(_by_month(winners(candidates, spec)))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
-        .parquet(path)
-    )
+        return None
+    stored = read_landed(spark, path, spec, months).select(*spec.columns)
+    return versions.write(winners(stored.unionByName(batch.select(*spec.columns)), spec), path, months)

@@ -17,9 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickweave.functions.columns import month_start
 from tickweave.operators import windows as W
 from tickweave.plans import forecasts as FC
-from tickweave.sources import landing
+from tickweave.sources import landing, versions
 from tickweave.sources.schemas import FORECASTS, INDEX_LEVELS, RAW_TABLES
-from tickweave.session import path_exists
 
 
 def file_stream(
@@ -88,7 +87,7 @@ SCORED_COLUMNS = (
 
 def read_scored(spark: SparkSession, scored_path: str) -> DataFrame:
     """The scored forecasts of a scored table kept by ``start_scoring``."""
-    return spark.read.parquet(scored_path).where(F.col("scored")).select(*SCORED_COLUMNS)
+    return versions.read(spark, scored_path).where(F.col("scored")).select(*SCORED_COLUMNS)
 
 
 def start_scoring(
@@ -126,10 +125,7 @@ def start_scoring(
         l_months = [r[0] for r in l_rows.select(month_start("date")).distinct().collect()]
         if l_months:
             landing.merge_into(spark, levels_path, lspec, lnew, l_months)
-        if path_exists(spark, levels_path):
-            clean_levels = landing.read_clean(spark, levels_path, lspec)
-        else:
-            clean_levels = spark.createDataFrame([], INDEX_LEVELS).select(*lspec.columns)
+        clean_levels = landing.read_clean(spark, levels_path, lspec)
         before = _previous_dates(clean_levels, l_rows)
         months = set(f_months) | set(l_months) | {
             r[0] for r in before.select(month_start("date")).distinct().collect()
@@ -137,16 +133,8 @@ def start_scoring(
         batch.unpersist()
         if not months:
             return
-        if not path_exists(spark, forecasts_path):
-            return
         kept = landing.read_clean(spark, forecasts_path, fspec, sorted(months))
-        state = scored_state(kept, clean_levels).withColumn(landing.PARTITION, month_start("date"))
-        (
-            state.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(landing.PARTITION)
-            .parquet(scored_path)
-        )
+        versions.write(scored_state(kept, clean_levels), scored_path, months)
 
     writer = events.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now).start()
