@@ -15,7 +15,7 @@ from tickweave.llm.line_dedup import lines_without_repeats
 from tickweave.llm.mixing import mixed
 from tickweave.llm.near_dedup import near_duplicates
 from tickweave.llm.quality import quality_scores
-from tickweave.llm.tables import read_table, stored
+from tickweave.llm.tables import quoted, read_table, stored
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
     The rejected ids grow with the documents, so they are never broadcast.
     """
-    return docs.join(rejected.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(rejected.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(*map(quoted, docs.columns))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     cleaned = lines_without_repeats(docs, others=others)
     if "n_chars" in others:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    return cleaned.select(*map(quoted, docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

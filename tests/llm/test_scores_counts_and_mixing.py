@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tickweave.llm.mixing import mixed, mixture
 from tickweave.llm.quality import quality_of_documents, quality_scores
-from tickweave.llm.token_counts import token_counts
+from tickweave.llm.token_counts import Counter, read_merges, token_counts
 from tickweave.llm.toxicity import Lexicon, folded, toxicity_of_documents, toxicity_scores
 
 SCHEMA = "doc_id long, text string, score string, label string, source string"  # names that clash with results
@@ -46,6 +47,35 @@ def test_lexicon_folds_and_spares_phrases():
     assert plain > 0 == spared and lexicon.load("a clown " + "word " * 500) < plain
 
 
+def test_long_words_match_the_library_and_take_little_time():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, counter, rng = Tokenizer.from_file(path), Counter(read_merges(path)), random.Random(6)
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "ab", "aé中", "etaoin"):
+        text = "".join(rng.choices(letters, k=900)) + "a" * 601
+        assert counter.counts([text]) == [len(library.encode(text).ids)]
+    text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=300_000))
+    begun = time.monotonic()
+    assert counter.counts([text]) == [len(library.encode(text).ids)]
+    assert time.monotonic() - begun < 10
+
+
+CLASHING = ("repeats", "blocks", "planned_source", "stays", "col1", "c0", "a.b", "a`b", "none", "others", "key", "score")
+
+
+def test_columns_of_any_name_pass_through(spark, tmp_path):
+    """Names that the operators use inside, and names with dots and backquotes."""
+    rows = [(i, f"line {i} of some length\nand a line that all hold", "s", *[f"{c}{i}" for c in CLASHING]) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *CLASHING])
+    given = {r[0]: tuple(r)[3:] for r in rows}
+    got = mixed(docs)
+    assert got.columns[: len(CLASHING) + 3] == docs.columns
+    assert all(tuple(r)[3 : len(CLASHING) + 3] == given[r.doc_id] for r in got.collect())
+    cleaned = corpus_pipeline.unrepeated_lines(spark, docs, str(tmp_path))
+    assert cleaned.columns == docs.columns
+    assert all(tuple(r)[3:] == given[r.doc_id] and r.text.count("\n") == (r.doc_id == 0) for r in cleaned.collect())
+    assert corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).columns == docs.columns
+
+
 def test_token_counts_match_the_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rng = random.Random(4)

@@ -158,3 +158,11 @@ def test_license_notices(spark):
         (None, "all-rights-reserved", ""),
     }
     assert license_notices(_table(spark, [])).collect() == []
+
+
+def test_different_words_of_one_weak_checksum_stay_apart(spark):
+    """Two words whose sums of powers modulo 2**64 are equal, the Thue-Morse sequence and its opposite."""
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    words = ("".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits))
+    rows = near_duplicates(_table(spark, list(enumerate(words)))).collect()
+    assert all(r.kept for r in rows) and len(rows) == 2

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.llm.tables import read_table, stored, texts
+from tickweave.llm.tables import quoted, read_table, stored, texts
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -56,7 +56,8 @@ def lines_without_repeats(
         .select("key", "owner")
     )
     drops = keys.join(repeated, "key").where("doc_id != owner").groupBy("doc_id").agg(F.collect_set("at").alias("drops"))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct(F.lit(0), *others).alias("others"))
+    kept = F.struct(F.lit(0).alias("none"), *(F.col(quoted(name)).alias(f"c{i}") for i, name in enumerate(others)))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), kept.alias("others"))
     joined = rows.join(drops, "doc_id", "left").withColumn("lines", lines)
     places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "drops")
     return joined.select(
@@ -66,7 +67,7 @@ def lines_without_repeats(
         .alias("text"),
         F.size("lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("drops"), F.lit(0)).cast("long").alias("n_dropped"),
-        *(F.col("others")[name].alias(name) for name in others),
+        *(F.col(f"others.c{i}").alias(name) for i, name in enumerate(others)),
     )
 
 

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickweave.llm.tables import read_table, stored
+from tickweave.llm.tables import quoted, read_table, stored
 
 BLOCK_DOCUMENTS = 4_000
 ADDED = ("n_tokens", "copy", "block", "place")
@@ -81,30 +81,35 @@ def mixed(docs: DataFrame, budget: float | None = None, entropy: float = 0.97, m
     process. An empty table gives an empty result.
     """
     old = [c for c in docs.columns if c not in ADDED]
-    counted = docs.select(*old, F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("n_tokens")).where("n_tokens > 0")
-    sizes = stored(counted.groupBy("source").agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("n")), "source-tokens")
+    # The caller's columns are numbered meanwhile, so none can clash with one made here.
+    own = {c: f"c{i}" for i, c in enumerate(old)}
+    doc_id, source, text = (own[c] for c in ("doc_id", "source", "text"))
+    numbered = docs.select(*(F.col(quoted(c)).alias(n) for c, n in own.items()))
+    back = [F.col(n).alias(c) for c, n in own.items()]
+    counted = numbered.withColumn("n_tokens", F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")).where("n_tokens > 0")
+    sizes = stored(counted.groupBy(F.col(source).alias("source")).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("n")), "source-tokens")
     rows = sizes.orderBy("source").collect()
     if not rows:
-        return counted.select(*old, "n_tokens", *(F.lit(0).cast(t).alias(c) for c, t in zip(ADDED[1:], ("int", "long", "int"), strict=True)))
+        return counted.select(*back, "n_tokens", *(F.lit(0).cast(t).alias(c) for c, t in zip(ADDED[1:], ("int", "long", "int"), strict=True)))
     tokens = np.array([r["tokens"] for r in rows], float)
     plan = mixture(tokens, budget or tokens.sum(), entropy, most_repeats)
     uses = [(r["source"], float(x), -(-r["n"] // BLOCK_DOCUMENTS)) for r, x in zip(rows, plan.repeats, strict=True)]
     planned = docs.sparkSession.createDataFrame(uses, "planned_source string, repeats double, blocks long")
     dealt = (
-        counted.join(F.broadcast(planned), F.col("source").cast("string").eqNullSafe(F.col("planned_source")))
-        .withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(seed)), "blocks"))
+        counted.join(F.broadcast(planned), F.col(source).cast("string").eqNullSafe(F.col("planned_source")))
+        .withColumn("block", F.pmod(F.xxhash64(doc_id, F.lit(seed)), "blocks"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil("repeats").cast("int"))))
     )
-    order = Window.partitionBy("source", "block", "copy").orderBy(F.xxhash64("doc_id", "copy", F.lit(seed)), "doc_id")
+    order = Window.partitionBy(source, "block", "copy").orderBy(F.xxhash64(doc_id, "copy", F.lit(seed)), doc_id)
     before = F.sum("n_tokens").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    whole = F.sum("n_tokens").over(Window.partitionBy("source", "block", "copy"))
+    whole = F.sum("n_tokens").over(Window.partitionBy(source, "block", "copy"))
     # A start drawn for each block rounds its last document up or down fairly.
-    start = F.pmod(F.xxhash64("source", "block", F.lit(seed)), F.lit(1024)) / 1024
+    start = F.pmod(F.xxhash64(source, "block", F.lit(seed)), F.lit(1024)) / 1024
     room = (F.col("repeats") - F.col("copy") + 1) * whole
     placed = dealt.withColumn("place", F.row_number().over(order)).withColumn(
         "stays", F.coalesce(before, F.lit(0)) + start * F.col("n_tokens") < room
     )
-    return placed.where("stays").select(*old, *ADDED)
+    return placed.where("stays").select(*back, *ADDED)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

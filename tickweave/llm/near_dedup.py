@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tickweave.llm.components import components
 from tickweave.llm.tables import read_table, stored, texts
-from tickweave.llm.text_arrays import mix, random_table, shingle_hashes, span_hashes, text_slices, words
+from tickweave.llm.text_arrays import FOLD, exact_hashes, mix, random_table, shingle_hashes, text_slices, words
 
 BANDS, ROWS = 42, 6
 SLOTS = BANDS * ROWS
@@ -43,7 +43,7 @@ BLOCK, COLUMNS = 600_000, 4096
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text."""
     found = words(data, offsets)
-    hashes, first = shingle_hashes(span_hashes(data, found.start, found.end), found.first, size)
+    hashes, first = shingle_hashes(mix(exact_hashes(FOLD[data], found.start, found.end)), found.first, size)
     sets = []
     for a, b in zip(first, first[1:]):
         own = np.sort(hashes[a:b])

@@ -20,6 +20,11 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+def quoted(name: str) -> str:
+    """A column name that may hold dots or backquotes, for use in expressions."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read back.
 

@@ -3,11 +3,13 @@
 Texts are split into pre-tokens by the vocabulary's pattern. The pre-tokens a
 task has not met yet are held together as one ragged array of symbols. Each
 pass applies, in every pre-token at once, its pair of the lowest rank; when no
-pair is left, the surviving symbols are the tokens.
+pair is left, the surviving symbols are the tokens. A very long pre-token is merged
+alone, with its pairs filed by rank.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 from collections.abc import Iterable, Iterator
@@ -27,6 +29,8 @@ from tickweave.llm.text_arrays import text_slices
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Counts a task keeps for pre-tokens it has met; beyond it the memory starts anew.
 REMEMBERED = 400_000
+#: Characters from which on a pre-token is merged on its own.
+LONG = 500
 NONE = np.iinfo(np.int64).max
 
 
@@ -66,6 +70,12 @@ def read_merges(path: str) -> Merges:
     return Merges(np.array([letters[b] for b in range(256)], np.int64), pairs[order], order, made[order], size, special)
 
 
+def _every_second(new_run: np.ndarray) -> np.ndarray:
+    """Which places of each run are its first, third and so on."""
+    place = np.arange(len(new_run))
+    return (place - np.maximum.accumulate(np.where(new_run, place, 0))) % 2 == 0
+
+
 def symbols_left(pieces: list[bytes], merges: Merges) -> np.ndarray:
     """How many symbols each non-empty byte string has once no pair can be merged."""
     length = np.array([len(p) for p in pieces], np.int64)
@@ -80,9 +90,7 @@ def symbols_left(pieces: list[bytes], merges: Merges) -> np.ndarray:
         lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(row))))
         at = np.flatnonzero((rank == lowest) & (rank < NONE))
         # In a run of one symbol the pairs overlap: every second one counts, from the left.
-        new_run = np.append(True, np.diff(at) > 1)[: len(at)]
-        run_start = np.maximum.accumulate(np.where(new_run, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run_start) % 2 == 0]
+        at = at[_every_second(np.append(True, np.diff(at) > 1)[: len(at)])]
         symbol[at] = merges.made[slot[at]]
         stay = lowest < NONE  # rows without a pair are done
         stay[at + 1] = False
@@ -91,6 +99,51 @@ def symbols_left(pieces: list[bytes], merges: Merges) -> np.ndarray:
     return left
 
 
+def symbols_left_of_long(piece: bytes, merges: Merges) -> int:
+    """``symbols_left`` of one long byte string.
+
+    The places of each pair wait under the pair's rank. A pass takes the lowest
+    rank, merges its places at once and files the pairs this makes, so it touches
+    nothing else of the string.
+    """
+    n = len(piece)
+    symbol = merges.byte_ids[np.frombuffer(piece, np.uint8)]
+    after, before, stands = np.arange(1, n + 1), np.arange(-1, n - 1), np.ones(n, bool)
+    waiting: dict[int, list[np.ndarray]] = {}
+    ranks: list[int] = []
+
+    def file(places: np.ndarray) -> None:
+        places = places[after[places] < n]
+        pair = symbol[places] * merges.size + symbol[after[places]]
+        slot = np.minimum(np.searchsorted(merges.pairs, pair), len(merges.pairs) - 1)
+        known = merges.pairs[slot] == pair
+        places, rank = places[known], merges.ranks[slot[known]]
+        order = np.argsort(rank, kind="stable")
+        found, first = np.unique(rank[order], return_index=True)
+        for r, own in zip(found.tolist(), np.split(places[order], first[1:])):
+            if r not in waiting:
+                heapq.heappush(ranks, r)
+            waiting.setdefault(r, []).append(own)
+
+    slots = np.argsort(merges.ranks)
+    file(np.arange(n - 1))
+    while ranks:
+        rank = heapq.heappop(ranks)
+        slot, at = slots[rank], np.unique(np.concatenate(waiting.pop(rank)))
+        at = at[stands[at] & (after[at] < n)]
+        at = at[symbol[at] * merges.size + symbol[after[at]] == merges.pairs[slot]]
+        if not len(at):
+            continue
+        at = at[_every_second(np.append(True, after[at[:-1]] != at[1:]))]
+        gone = after[at]
+        symbol[at], stands[gone], after[at] = merges.made[slot], False, after[gone]
+        inner = after[at] < n
+        before[after[at[inner]]] = at[inner]
+        left = before[at]
+        file(np.unique(np.concatenate((left[left >= 0], at))))
+    return int(stands.sum())
+
+
 class Counter:
     """Token counts of texts, remembering the pre-tokens it has met."""
 
@@ -107,7 +160,9 @@ class Counter:
         pieces = [[p for part in own for p in self.split(part)] for own in parts]
         new = list(set().union(*pieces) - self.known.keys())
         if new:
-            self.known.update(zip(new, symbols_left([p.encode() for p in new], self.merges).tolist(), strict=True))
+            short = [p for p in new if len(p) < LONG]
+            self.known.update(zip(short, symbols_left([p.encode() for p in short], self.merges).tolist(), strict=True))
+            self.known.update((p, symbols_left_of_long(p.encode(), self.merges)) for p in new if len(p) >= LONG)
         return [sum(map(self.known.__getitem__, p)) + len(own) - 1 for p, own in zip(pieces, parts, strict=True)]
 
 
