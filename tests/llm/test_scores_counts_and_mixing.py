@@ -15,7 +15,7 @@ import corpus_pipeline
 from tickweave.llm.mixing import mixed, mixture
 from tickweave.llm.quality import quality_of_documents, quality_scores
 from tickweave.llm.token_counts import Counter, read_merges, token_counts
-from tickweave.llm.toxicity import Lexicon, folded, toxicity_of_documents, toxicity_scores
+from tickweave.llm.toxicity import Lexicon, folded, learn, toxicity_of_documents, toxicity_scores
 
 SCHEMA = "doc_id long, text string, score string, label string, source string"  # names that clash with results
 
@@ -47,6 +47,22 @@ def test_lexicon_folds_and_spares_phrases():
     assert plain > 0 == spared and lexicon.load("a clown " + "word " * 500) < plain
 
 
+def test_exception_phrases_are_learnt_from_clean_texts(spark):
+    """Made-up labelled texts: a word that insults alone and is harmless in one phrase."""
+    rows = [(1, f"you silly clown number{i} go") for i in range(60)] + [(0, f"the clown fish number{i} swims") for i in range(6)]
+    rows += [(0, f"plain text number{i} here") for i in range(300)]
+    lexicon = learn(spark.createDataFrame(rows, "label int, text string"))
+    assert "clown fish" in lexicon.exceptions and not any("silly" in e for e in lexicon.exceptions)
+    assert lexicon.load("a clown fish") == 0 < lexicon.load("a clown")
+
+
+def test_most_held_out_toxic_documents_are_caught(spark, data_root):
+    base = f"{data_root}/sf0.1"
+    rows = toxicity_of_documents(spark, base).where("held_out").join(spark.read.parquet(f"{base}/labels.parquet"), "doc_id")
+    caught, toxic, false = rows.agg(F.sum(F.expr("predicted * toxic")), F.sum("toxic"), F.sum(F.expr("predicted * (1 - toxic)"))).first()
+    assert toxic > 100 and caught >= 0.9 * toxic and false <= 0.01 * rows.count()
+
+
 def test_long_words_match_the_library_and_take_little_time():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library, counter, rng = Tokenizer.from_file(path), Counter(read_merges(path)), random.Random(6)

@@ -136,8 +136,31 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     return chosen.mapInArrow(sketch, "label int, text string, sketch long").dropDuplicates(["label", "sketch"]).select("label", "text")
 
 
+def harmless_phrases(sample: DataFrame, lexicon: Lexicon, least: int = 3) -> list[str]:
+    """Two-word phrases that hold a match in at least ``least`` clean texts and in no toxic one."""
+
+    def phrases(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            found = []
+            for plain in map(folded, part.texts()):
+                own = set()
+                for end, (length, _) in lexicon.automaton().iter(plain) if lexicon.weights else ():
+                    start = end - length + 1
+                    stop = plain.index(" ", start + 1)
+                    before, after = plain.rfind(" ", 0, start), plain.find(" ", stop + 1)
+                    own.update([plain[before : stop + 1]] * (before >= 0) + [plain[start : after + 1]] * (after >= 0))
+                found.append(sorted(own))
+            yield pa.record_batch({"label": part.rows.column("label"), "phrases": pa.array(found, pa.list_(pa.string()))})
+
+    counts = (
+        sample.mapInArrow(phrases, "label int, phrases array<string>").select("label", F.explode("phrases").alias("phrase"))
+        .groupBy("phrase").agg(F.max("label").alias("toxic"), F.count("*").alias("n"))
+    )
+    return sorted(r["phrase"].strip() for r in counts.where((F.col("toxic") == 0) & (F.col("n") >= least)).collect())
+
+
 def learn(sample: DataFrame, exceptions: Sequence[str] = (), significance: float = 20.0, most: int = 20_000) -> Lexicon:
-    """Learn a lexicon from texts with a label (1 toxic).
+    """Learn a lexicon and its exception phrases from texts with a label (1 toxic).
 
     A pattern enters when toxic texts hold it more often than clean ones with a
     log-likelihood ratio of at least ``significance``; its weight is the log odds
@@ -167,7 +190,7 @@ def learn(sample: DataFrame, exceptions: Sequence[str] = (), significance: float
     found = {r["pattern"]: r["weight"] for r in strong.orderBy(F.desc("ratio"), "pattern").limit(most).collect()}
     # A beginning that a shorter one already covers as well adds nothing.
     kept = {p: w for p, w in found.items() if found.get(p[:-1], 0.0) < 0.9 * w}
-    lexicon = Lexicon(kept, tuple(exceptions))
+    lexicon = Lexicon(kept, (*exceptions, *harmless_phrases(sample, Lexicon(kept))))
 
     def loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -186,8 +209,9 @@ def toxicity_scores(
 
     ``labels`` has ``doc_id`` and ``label`` (1 toxic, 0 clean); the lexicon is
     learnt from at most ``per_label`` documents of each label that aren't held
-    out, and no column but ``text`` is an input of a score. Matches inside one of
-    the ``exceptions`` phrases don't count. Returns one row per input row:
+    out, and no column but ``text`` is an input of a score. Matches inside an
+    exception phrase don't count: those learnt from clean texts and those given as
+    ``exceptions``. Returns one row per input row:
     ``doc_id``, ``held_out``, ``score`` (0 to 1, higher is more toxic) and
     ``predicted`` (1 if the score reaches ``threshold``).
 
