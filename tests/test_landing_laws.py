@@ -133,12 +133,23 @@ def test_versions_stay_readable_and_can_be_restored(spark):
     assert (one.number, two.number) == (1, 2) and two.months["2024-03-01"] == one.months["2024-03-01"]
     counts = [landing.read_clean(spark, path, spec, number=n).count() for n in (1, 2)]
     assert counts == [3, 4] and held.count() == 3
+    assert landing.version_changes(spark, path, spec, 1) == {"added": 3, "removed": 0, "replaced": 0}
+    assert landing.version_changes(spark, path, spec, 2) == {"added": 1, "removed": 0, "replaced": 0}
     assert versions.restore(spark, path, 1).number == 3
     assert landing.read_clean(spark, path, spec).count() == 3
     with pytest.raises(ValueError):
         versions.restore(spark, path, 9)
 
 
+def test_version_changes_count_restated_and_quarantined_keys(spark):
+    path, raw, spec = _folder(spark), _bars(spark), landing.PRICE_BARS
+    early = F.col("fetched_at") < F.lit(_ts(7, 0))
+    landing.merge_into(spark, path, spec, raw.where(early))
+    landing.merge_into(spark, path, spec, raw.where(~early))
+    # The fetch of the 9th restates a bar; the one of the 8th is invalid and takes its key out.
+    assert landing.version_changes(spark, path, spec, 2) == {"added": 0, "removed": 1, "replaced": 1}
+
+
 def test_stream_survives_restart(spark):
     raw = _bars(spark)
     root = tempfile.mkdtemp(prefix="stream-law-", dir=spark.conf.get("spark.checkpoint.dir"))

@@ -194,3 +194,26 @@ def merge_into(
         return None
     stored = read_landed(spark, path, spec, months).select(*spec.columns)
     return versions.write(winners(stored.unionByName(batch.select(*spec.columns)), spec), path, months)
+
+
+def version_changes(spark: SparkSession, path: str, spec: LandingSpec, number: int) -> dict[str, int]:
+    """How many clean keys a version ``added``, ``removed`` and ``replaced`` against the one before it.
+
+    A key is replaced when its version columns differ. Only months whose files
+    differ between the two versions are read.
+    """
+    new = versions.version(spark, path, number)
+    old = versions.version(spark, path, number - 1) or versions.Version(0, {})
+    months = [m for m in {*new.months, *old.months} if new.months.get(m) != old.months.get(m)]
+    stamp = F.struct(*spec.version)
+
+    def rows(of: versions.Version, name: str) -> DataFrame:
+        own = months if of.number else []
+        return read_clean(spark, path, spec, own, of.number).select(*spec.keys, stamp.alias(name))
+
+    both = rows(new, "new").join(rows(old, "old"), [*spec.keys], "full")
+    return both.agg(
+        F.count_if(F.col("old").isNull()).alias("added"),
+        F.count_if(F.col("new").isNull()).alias("removed"),
+        F.count_if(F.col("old") != F.col("new")).alias("replaced"),
+    ).first().asDict()
