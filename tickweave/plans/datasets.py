@@ -167,20 +167,23 @@ def _daily_features(
     return feats, list(exprs)
 
 
-def _completeness(
-    feats: DataFrame, returns: DataFrame, names: list[str], cfg: JobConfig
-) -> DataFrame:
-    """The date-level features with ``incomplete_symbols`` (symbols missing an
-    input that day) and ``complete`` (every feature, symbol input and the
-    target present).
+def incomplete_symbols(returns: DataFrame) -> DataFrame:
+    """Per date, how many symbols miss an input (``incomplete_symbols``).
 
-    The per-symbol check is one aggregation per date (partial counts are
-    combined before the shuffle); its result is bounded by the calendar.
+    Partial counts are combined before the shuffle; the result is bounded by the
+    calendar.
     """
     bad = F.lit(False)
     for c in (*PANEL_FIELDS, "return_lag1"):
         bad = bad | F.col(c).isNull()
-    per_date = returns.groupBy("date").agg(F.count_if(bad).alias("incomplete_symbols"))
+    return returns.groupBy("date").agg(F.count_if(bad).alias("incomplete_symbols"))
+
+
+def _completeness(
+    feats: DataFrame, per_date: DataFrame, names: list[str], cfg: JobConfig
+) -> DataFrame:
+    """The date-level features with ``incomplete_symbols`` and ``complete`` (every
+    feature, symbol input and the target present)."""
     ok = F.col("incomplete_symbols") == 0
     for c in ("index_close", "target_return", *cfg.macro_columns, *names):
         ok = ok & F.col(c).isNotNull()
@@ -204,33 +207,41 @@ class FeatureSet:
 # per-symbol windows behind it.
 
 
-def _long(
-    kept: DataFrame,
-    returns: DataFrame,
-    names: list[str],
-    extra: tuple[str, ...],
-) -> DataFrame:
-    daily_long = kept.select(
-        "date",
-        *extra,
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
-                    for c in names
-                ]
-            )
-        ),
-    )
-    sym = returns.select("date", "symbol", "return_lag1")
-    sym = sym.join(F.broadcast(kept.select("date", *extra)), on="date").select(
+def _day_rows(kept: DataFrame, names: list[str], extra: tuple[str, ...]) -> DataFrame:
+    """The date-level features ``names`` in long form."""
+    pairs = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in names]
+    return kept.select("date", *extra, F.inline(F.array(*pairs))).select("date", "feature", "value", *extra)
+
+
+def _symbol_rows(kept: DataFrame, returns: DataFrame, extra: tuple[str, ...]) -> DataFrame:
+    """Yesterday's return of every symbol on the kept dates, in long form."""
+    return returns.select("date", "symbol", "return_lag1").join(F.broadcast(kept.select("date", *extra)), on="date").select(
         "date",
-        *extra,
         F.concat(F.col("symbol"), F.lit("_return_lag1")).alias("feature"),
         F.col("return_lag1").alias("value"),
+        *extra,
     )
-    cols = ["date", "feature", "value", *extra]
-    return daily_long.select(*cols).unionByName(sym.select(*cols))
+
+
+def _long(kept: DataFrame, returns: DataFrame, names: list[str], extra: tuple[str, ...]) -> DataFrame:
+    return _day_rows(kept, names, extra).unionByName(_symbol_rows(kept, returns, extra))
+
+
+def feature_parts(
+    daily: DataFrame, per_date: DataFrame, returns: DataFrame, kind: str, cfg: JobConfig = DEFAULT
+) -> tuple[DataFrame, DataFrame]:
+    """The classic dataset of ``kind`` in two parts: date-level features, and those of symbols.
+
+    ``per_date`` holds ``incomplete_symbols`` of every date. ``returns`` may cover some
+    dates only; the second part then has rows for those.
+    """
+    feats, names = _daily_features(daily, kind, cfg, causal=False)
+    extra = ("target_return",)
+    if kind == "classification":
+        feats, extra = feats.withColumn("label", (F.col("target_return") > 0).cast("int")), ("target_return", "label")
+    kept = checkpointed(_completeness(feats, per_date, names, cfg)).where("complete")
+    scaled = zscore_columns(kept, _scaled(cfg)) if kind == "regression" else kept
+    return _day_rows(scaled, names, extra), _symbol_rows(kept, returns, extra)
 
 
 def regression_features(
@@ -243,7 +254,7 @@ def regression_features(
     """
     feats, names = _daily_features(m.daily, "regression", cfg, causal)
     returns = symbol_returns(m.rows) if m.returns is None else m.returns
-    before = checkpointed(_completeness(feats, returns, names, cfg))
+    before = checkpointed(_completeness(feats, incomplete_symbols(returns), names, cfg))
     kept = before.where(F.col("complete")).drop("incomplete_symbols", "complete")
     fit_on = None
     if causal:
@@ -263,7 +274,7 @@ def classification_features(
     feats, names = _daily_features(m.daily, "classification", cfg, causal)
     feats = feats.withColumn("label", (F.col("target_return") > 0).cast("int"))
     returns = symbol_returns(m.rows) if m.returns is None else m.returns
-    before = checkpointed(_completeness(feats, returns, names, cfg))
+    before = checkpointed(_completeness(feats, incomplete_symbols(returns), names, cfg))
     kept = before.where(F.col("complete")).drop("incomplete_symbols", "complete")
     long = _long(kept, returns, names, ("target_return", "label")).select(
         "date", "feature", "value", "target_return", "label"
@@ -280,7 +291,7 @@ def next_day_features(m: Modeling, kind: str, day: dt.date, cfg: JobConfig = DEF
     feats = feats.withColumn("label", (F.col("target_return") > 0).cast("int"))
     returns = symbol_returns(m.rows)
     earlier = F.col("date") < F.lit(day)
-    before = checkpointed(_completeness(feats, returns, names, cfg))
+    before = checkpointed(_completeness(feats, incomplete_symbols(returns), names, cfg))
     kept = before.where((earlier & F.col("complete")) | (F.col("date") == F.lit(day)))
     if kind == "regression":
         kept = zscore_columns(kept, _scaled(cfg), fit_on=earlier)

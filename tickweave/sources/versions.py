@@ -69,10 +69,13 @@ def _publish(spark: SparkSession, path: str, months: dict[str, str]) -> Version:
     return Version(number, months)
 
 
-def write(df: DataFrame, path: str, replaced: Iterable[dt.date] | None = None) -> Version:
+def write(
+    df: DataFrame, path: str, replaced: Iterable[dt.date] | None = None, base: int | None = None
+) -> Version:
     """Publish ``df`` as the new content of the months ``replaced``, or of the whole table.
 
-    ``df`` has a ``date``; its rows lie in those months.
+    ``df`` has a ``date``; its rows lie in those months. Other months stay as in version
+    ``base``, or the newest.
     """
     spark, folder = df.sparkSession, f"write=w{uuid.uuid4().hex}"
     # Adaptive execution splits large months and combines small ones, so files have the advisory size.
@@ -81,7 +84,7 @@ def write(df: DataFrame, path: str, replaced: Iterable[dt.date] | None = None) -
     fs, where = file_system(spark, f"{path}/data/{folder}")
     names = [s.getPath().getName() for s in fs.listStatus(where)]
     months = {n.removeprefix(f"{MONTH}="): folder for n in names if n.startswith(f"{MONTH}=")}
-    if replaced is not None and (before := version(spark, path)):
+    if replaced is not None and (before := version(spark, path, base)):
         gone = {str(m) for m in replaced}
         months = {m: f for m, f in before.months.items() if m not in gone} | months
     return _publish(spark, path, months)
