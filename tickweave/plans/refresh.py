@@ -4,7 +4,7 @@ A refresh compares the landed bars with those of the last refresh and computes o
 the days that the difference can reach. Beside its own date, a changed bar reaches
 
 - every day whose missing values are filled from it: the run of days without a
-  complete bar of that symbol which it touches, before or after it;
+  complete bar of that symbol behind it, and one before it at the start of the calendar;
 - the following trading days, through lags and rolling windows.
 
 A trading day that comes or goes counts as a change of every symbol on that day.
@@ -119,8 +119,10 @@ def _aligned(bars: DataFrame, symbols: DataFrame, dates: set[dt.date]) -> DataFr
 def _filled_from(gaps: DataFrame, changed: DataFrame, moved: set[dt.date], spine: list[dt.date]) -> set[dt.date]:
     """Days with gaps that may be filled from a changed bar, or from a day that came or went.
 
-    A run of neighbouring days with gaps of one symbol is filled from the days at its
-    two ends or from bars inside it, so a change from end to end reaches all of it.
+    A run of neighbouring days with gaps of one symbol is filled from the day before it
+    or from bars inside it, so a change reaches the later days of the run. A run at the
+    start of the calendar is filled backward too, from the day after it at the latest,
+    and a change reaches all of it.
     """
     spark = gaps.sparkSession
     places = spark.createDataFrame(
@@ -132,18 +134,20 @@ def _filled_from(gaps: DataFrame, changed: DataFrame, moved: set[dt.date], spine
         gaps.join(F.broadcast(places), "date")
         .withColumn("run", F.col("place") - F.row_number().over(order))
         .groupBy("symbol", "run")
-        .agg(F.min("before").alias("low"), F.max("after").alias("high"), F.min("date").alias("first"), F.max("date").alias("last"))
+        .agg(F.min("place").alias("place"), F.min("before").alias("low"), F.max("after").alias("high"), F.min("date").alias("first"), F.max("date").alias("last"))
     )
     bars = changed.groupBy("symbol").agg(F.array_sort(F.collect_set("date")).alias("dates"))
 
-    def inside(day: Column) -> Column:
-        return day.between(F.col("low"), F.col("high"))
+    def reached(rows: DataFrame) -> DataFrame:
+        """First and last day that the ``dates`` of each run reach."""
+        start = F.array_min(F.filter("dates", lambda d: d.between(F.col("low"), F.col("high"))))
+        first = F.when(F.col("place") == 0, F.col("first")).otherwise(F.greatest("first", "start"))
+        found = rows.withColumn("start", start).where("start IS NOT NULL")
+        return found.select(first.alias("first"), "last").where("first <= last")
 
-    reached = runs.join(bars, "symbol").where(F.exists("dates", inside))
-    ends = reached.select("first", "last")
+    ends = reached(runs.join(changed.groupBy("symbol").agg(F.collect_set("date").alias("dates")), "symbol"))
     if moved:
-        days = trading_dates(_table(spark, moved)).scalar()
-        ends = ends.union(runs.withColumn("moved", days).where(F.exists("moved", inside)).select("first", "last"))
+        ends = ends.union(reached(runs.withColumn("dates", trading_dates(_table(spark, moved)).scalar())))
     # Distinct ends are bounded by the calendar.
     return {d for first, last in ends.distinct().collect() for d in spine[bisect_left(spine, first) : bisect_left(spine, last) + 1]}
 
