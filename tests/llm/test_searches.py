@@ -166,3 +166,21 @@ def test_different_words_of_one_weak_checksum_stay_apart(spark):
     words = ("".join("ab"[b] for b in bits), "".join("ba"[b] for b in bits))
     rows = near_duplicates(_table(spark, list(enumerate(words)))).collect()
     assert all(r.kept for r in rows) and len(rows) == 2
+
+
+def test_licences_of_the_same_wording_keep_their_own_names(spark):
+    notices = {
+        "This work is licensed under the GNU General Public License, version 2.": "gpl-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "gpl-3.0",
+        "This work is licensed under the GNU General Public License, version 1.": None,
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "lgpl-3.0",
+        "This work is not licensed under the GNU General Public License, version 3.": None,
+        "It is not licensed under CC BY 4.0.": None,
+        "Licensed under CC BY-ND 4.0.": "cc-by-nd-4.0",
+        "Licensed under CC BY 4.0.": "cc-by-4.0",
+        "See section 3. Licensed under the Apache License, Version 2.0.": "apache-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "mpl-2.0",
+    }
+    rows = list(enumerate(f"Some words first. {n} More words after." for n in notices))
+    got = {r.doc_id: r.license for r in license_notices(_table(spark, rows)).collect()}
+    assert got == {i: name for i, name in enumerate(notices.values()) if name}

@@ -20,18 +20,30 @@ from tickweave.llm.text_arrays import WHITE, Words, shingle_hashes, span_hashes,
 
 # Notices by which documents state their terms.
 TEMPLATES = {
+    "agpl-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
     "all-rights-reserved": "All rights reserved.",
     "apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "apache-2.0-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "cc-by-4.0": "Licensed under CC BY 4.0.",
     "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
+    "cc-by-nc-nd-4.0": "Licensed under CC BY-NC-ND 4.0.",
+    "cc-by-nc-sa-4.0": "Licensed under CC BY-NC-SA 4.0.",
+    "cc-by-nd-4.0": "Licensed under CC BY-ND 4.0.",
     "cc-by-sa-4.0": "Licensed under CC BY-SA 4.0.",
+    "gpl-2.0": "This work is licensed under the GNU General Public License, version 2.",
     "gpl-3.0": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-header": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "lgpl-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "lgpl-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "lgpl-header": "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
     "mit": "Released under the MIT License.",
     "mit-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+# Words that tell licences of the same wording apart, beside the numbers of their versions.
+TELLING = ("affero", "lesser", "nc", "nd", "not", "sa")
 RUN, BAND = 3, 4
 _PARTED = WHITE.copy()
 _PARTED[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
@@ -43,6 +55,11 @@ def _read(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np.
     return found, hashes, *shingle_hashes(hashes, found.first, RUN)
 
 
+def _word_hashes(text: str) -> np.ndarray:
+    data = np.frombuffer(text.encode(), np.uint8)
+    return _read(data, np.array([0, len(data)]))[1]
+
+
 class Templates:
     """Word hashes of the templates and the inverted index of their fingerprints."""
 
@@ -58,6 +75,15 @@ class Templates:
             self.names.append(name)
             self.words.append(hashes)
         self.known = np.array(sorted(self.index), np.uint64)
+        self.telling = _word_hashes(" ".join([*TELLING, *map(str, range(10))]))
+        self.told = [set(w[np.isin(w, self.telling)].tolist()) for w in self.words]
+        self.denial = _word_hashes("not")[0]
+
+    def named(self, template: int, text: np.ndarray, first: int, last: int) -> bool:
+        """Whether words ``first`` to ``last`` hold the template's telling words and no others, and no "not" stands before them."""
+        own = text[first : last + 1]
+        denied = first > 0 and text[first - 1] == self.denial
+        return not denied and set(own[np.isin(own, self.telling)].tolist()) == self.told[template]
 
     def places(self, runs: np.ndarray) -> dict[int, list[int]]:
         """Per template, where it would start in a text, candidates within the band taken together."""
@@ -97,7 +123,9 @@ def license_notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, c
 
     Returns a row per notice: ``doc_id``, ``license``, ``coverage`` (share of the
     template's words present in order), and ``start`` and ``end`` in bytes of the
-    UTF-8 text. Punctuation and the case of A-Z don't matter. Where notices
+    UTF-8 text. Punctuation and the case of A-Z don't matter. Words that tell licences
+    apart (version digits, "Lesser", "NC", "not" and the like) must be those of the
+    template, so a version without a template is not reported under another's name. Where notices
     overlap, the one with the most matched words is reported, then the one
     covered best, then the first by name.
 
@@ -118,7 +146,7 @@ def license_notices(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, c
                     for start in starts:
                         n, first, last = align(known.words[template], own, start)
                         share = n / len(known.words[template])
-                        if share >= coverage:
+                        if share >= coverage and known.named(template, own, first, last):
                             notices.append((-n, -share, known.names[template], first, last))
                 taken: list[tuple[int, int]] = []
                 for _, share, name, first, last in sorted(notices):
