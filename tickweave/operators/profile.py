@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -65,3 +65,31 @@ def table_shape(name: str, df: DataFrame) -> DataFrame:
 def value_range(df: DataFrame, col: str) -> DataFrame:
     """Smallest and largest value of a column."""
     return df.agg(F.min(col).alias("min"), F.max(col).alias("max"))
+
+
+def value_drift(rows: DataFrame) -> DataFrame:
+    """How far each ``feature`` moved from its training values: a row per feature.
+
+    ``rows`` hold ``feature``, ``value`` and ``split`` ("train" or "test").
+    ``outside_share`` is the share of test values outside ``train_min`` to
+    ``train_max``. ``distance`` is the largest difference between the shares of train
+    and of test values up to any number: 0 for equal distributions, 1 for separate
+    ones. Equal values are counted together before the shuffle. Features without train
+    or test values have no row.
+    """
+    train, test = F.col("split") == "train", F.col("split") == "test"
+    counts = rows.groupBy("feature", "value").agg(F.count_if(train).alias("train"), F.count_if(test).alias("test"))
+    whole = Window.partitionBy("feature").orderBy("value")
+    all_rows = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    share = {c: F.try_divide(F.sum(c).over(whole), F.sum(c).over(all_rows)) for c in ("train", "test")}
+    seen = F.when(F.col("train") > 0, F.col("value"))
+    ranges = counts.select(
+        "feature", "value", "train", "test", F.min(seen).over(all_rows).alias("low"), F.max(seen).over(all_rows).alias("high"),
+        F.abs(share["train"] - share["test"]).alias("apart"),
+    )
+    outside = F.when((F.col("value") < F.col("low")) | (F.col("value") > F.col("high")), F.col("test")).otherwise(0)
+    drift = ranges.groupBy("feature").agg(
+        F.min("low").alias("train_min"), F.max("high").alias("train_max"),
+        F.try_divide(F.sum(outside), F.sum("test")).alias("outside_share"), F.max("apart").alias("distance"),
+    )
+    return drift.where("distance IS NOT NULL")

@@ -18,6 +18,7 @@ from tickweave.config import DEFAULT, JobConfig
 from tickweave.operators import metrics as MT
 from tickweave.operators import models as ML
 from tickweave.operators.boosting import fit_trees
+from tickweave.operators.profile import value_drift
 from tickweave.operators.split import chronological_split
 from tickweave.plans import datasets as D
 from tickweave.plans import forecasts as FC
@@ -155,6 +156,13 @@ def walk_forward_experiment(spark: SparkSession, base: str, cfg: JobConfig = DEF
     )
 
 
+def feature_drift(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """Which leak-free classification features left their training range in the test period, where trees can't follow."""
+    long = jobs.classification_dataset_causal(spark, base, cfg)
+    sides = chronological_split(long, cfg.split_fraction).select("date", "split")
+    return value_drift(long.join(F.broadcast(sides), "date"))
+
+
 # ---------------------------------------------------------------- the coming day
 
 
