@@ -120,12 +120,16 @@ def classification_report(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return c.select(*keys, F.inline(structs))
 
 
-def log_loss(scored: DataFrame, keys: Sequence[str], eps: float = EPS) -> DataFrame:
-    """Mean binary cross-entropy of the probabilities, clipped to ``[eps, 1 - eps]``."""
+def row_log_loss(eps: float = EPS) -> Column:
+    """Binary cross-entropy of a row's probability, clipped to ``[eps, 1 - eps]``."""
     p = F.least(F.greatest(F.col("probability"), F.lit(eps)), F.lit(1 - eps))
     y = F.col("label").cast("double")
-    loss = -(y * F.log(p) + (1 - y) * F.log(1 - p))
-    return scored.groupBy(*keys).agg(F.avg(loss).alias("log_loss"))
+    return -(y * F.log(p) + (1 - y) * F.log(1 - p))
+
+
+def log_loss(scored: DataFrame, keys: Sequence[str], eps: float = EPS) -> DataFrame:
+    """Mean binary cross-entropy of the probabilities per group."""
+    return scored.groupBy(*keys).agg(F.avg(row_log_loss(eps)).alias("log_loss"))
 
 
 def confidence_histogram(scored: DataFrame, keys: Sequence[str], bins: int = 20) -> DataFrame:

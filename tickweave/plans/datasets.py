@@ -298,6 +298,14 @@ def next_day_features(m: Modeling, kind: str, day: dt.date, cfg: JobConfig = DEF
     return _long(kept, returns, names, ("target_return", "label"))
 
 
+def from_macro(cfg: JobConfig = DEFAULT) -> Column:
+    """Whether a row of a long feature dataset belongs to a feature made from a macro series."""
+    name, made = F.col("feature"), F.lit(False)
+    for c in cfg.macro_columns:
+        made = made | name.startswith(f"{c}_")
+    return made & ~name.endswith("_return_lag1")
+
+
 def rescaled(long: DataFrame, fit_on: Column, cfg: JobConfig = DEFAULT) -> DataFrame:
     """A long regression dataset with its scaled features z-scored anew, over the dates matching ``fit_on``.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.operators import metrics as MT
+from tickweave.operators import significance as SG
 from tickweave.operators import windows as W
 
 RUN = ["run_id"]
@@ -114,6 +115,33 @@ def backtest(days: DataFrame) -> DataFrame:
     )
 
 
+def run_gains(scored: DataFrame) -> DataFrame:
+    """How much smaller each run's losses are than those of a forecast that needs no model.
+
+    A return forecast competes with 0 by squared error, a probability with 0.5 by log
+    loss. One row per model, run and index; ``p_value`` is the chance of a gain this
+    large, against its spread over the days, for a run without skill.
+    """
+    gains = scored.select(
+        "run_id", "index_id", (F.pow("actual", F.lit(2)) - F.pow(F.col("actual") - F.col("predicted"), F.lit(2))).alias("regression"),
+        (F.log(F.lit(2.0)) - MT.row_log_loss()).alias("classification"),
+    )
+    measured = gains.groupBy("run_id", "index_id").agg(F.count(F.lit(1)).alias("days"), F.array(*[
+        F.struct(F.lit(m).alias("model"), F.avg(m).alias("mean_gain"), SG.t_value(m).alias("t_value"))
+        for m in ("regression", "classification")
+    ]).alias("models"))
+    rows = measured.select("run_id", "index_id", "days", F.inline("models"))
+    return rows.select("model", "run_id", "index_id", "days", "mean_gain", "t_value", SG.upper_tail("t_value").alias("p_value"))
+
+
+def run_leaderboard(gains: DataFrame) -> DataFrame:
+    """Stored ``run_gains`` with p values adjusted for the number of runs tried per model."""
+    return SG.adjusted_p_values(gains, ["model"]).select(
+        "model", "run_id", "index_id", "days", "mean_gain", "t_value",
+        F.round("p_value", 6).alias("p_value"), F.round("q_value", 6).alias("q_value"),
+    )
+
+
 def rmse_by_run(scored: DataFrame) -> DataFrame:
     return MT.rmse(scored, RUN)
 

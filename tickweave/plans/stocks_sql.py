@@ -1,7 +1,7 @@
 """DuckDB SQL stating the results of the studies over all stocks, used by the tests."""
 
 from tickweave.plans.forecasts_sql import SCORED_CTE
-from tickweave.sources.landing_sql import CLEAN_BARS_CTE
+from tickweave.sources.landing_sql import CLEAN_BARS_CTE, CLEAN_LEVELS_CTE
 
 TOP_CONSTITUENTS_SQL = f"""WITH {CLEAN_BARS_CTE}, months AS (
   SELECT CAST(m AS DATE) AS month
@@ -72,3 +72,35 @@ STOCK_FORECAST_DAYS_SQL = f"""WITH {CLEAN_BARS_CTE}, placed AS (
   SELECT *, dense_rank() OVER (ORDER BY date) - 1 AS day FROM placed WHERE place > 2 AND actual IS NOT NULL
 )
 SELECT symbol, date, actual FROM examples WHERE day >= floor(0.8 * (SELECT count(DISTINCT date) FROM examples))"""
+
+# Gains of stored runs over a forecast that needs no model, before they are tested.
+RUN_GAINS_SQL = f"""WITH {SCORED_CTE}, gains AS (
+  SELECT 'regression' AS model, run_id, index_id, actual ^ 2 - (actual - predicted) ^ 2 AS gain FROM scored
+  UNION ALL
+  SELECT 'classification', run_id, index_id,
+         ln(2) + ln(CASE WHEN label = 1 THEN clipped ELSE 1 - clipped END)
+  FROM (SELECT *, greatest(1e-15, least(1 - 1e-15, probability)) AS clipped FROM scored)
+)
+SELECT model, run_id, index_id, count(*) AS days, avg(gain) AS mean_gain,
+       CASE WHEN min(gain) < max(gain) THEN avg(gain) / (stddev_samp(gain) / sqrt(count(*))) END AS t_value
+FROM gains GROUP BY ALL"""
+
+RELEASE_EVENT_STUDY_SQL = f"""WITH {_RETURNS_CTE}, {CLEAN_LEVELS_CTE.strip()}, calendar AS (
+  SELECT date, row_number() OVER (ORDER BY date) AS place, close / lag(close) OVER (ORDER BY date) - 1 AS own
+  FROM clean_levels WHERE index_id = 'TCX100'
+), released AS (
+  SELECT series_id, date, min(realtime_start) AS released_on, arg_min(value, realtime_start) AS value
+  FROM macro_observations
+  WHERE value IS NOT NULL AND NOT isnan(value) AND series_id IN ('POLRATE', 'CPXALL', 'JOBLESS', 'OUTPUTQ', 'YLD10', 'MONEYB')
+  GROUP BY series_id, date
+), moves AS (
+  SELECT *, value - lag(value) OVER (PARTITION BY series_id ORDER BY date) AS change FROM released
+), events AS (
+  SELECT m.series_id, m.date AS period, CASE WHEN change > 0 THEN 'up' WHEN change < 0 THEN 'down' ELSE 'flat' END AS move,
+         (SELECT min(place) FROM calendar c WHERE c.date >= m.released_on) AS day0
+  FROM moves m WHERE change IS NOT NULL AND released_on >= (SELECT min(date) FROM calendar)
+)
+SELECT e.series_id, e.move, CAST(c.place - e.day0 AS INTEGER) AS "offset", count(DISTINCT e.period) AS releases,
+       count(*) AS returns, avg(r.ret) AS mean_return, avg(r.ret - c.own) AS mean_excess
+FROM events e JOIN calendar c ON c.place BETWEEN e.day0 - 5 AND e.day0 + 5 JOIN returns r ON r.date = c.date
+WHERE r.ret IS NOT NULL AND c.own IS NOT NULL GROUP BY 1, 2, 3"""

@@ -21,6 +21,7 @@ from tickweave.operators.boosting import fit_trees
 from tickweave.operators.profile import value_drift
 from tickweave.operators.split import chronological_split
 from tickweave.plans import datasets as D
+from tickweave.plans import events as EV
 from tickweave.plans import forecasts as FC
 from tickweave.plans import market as K
 from tickweave.plans import stocks as ST
@@ -29,6 +30,7 @@ from tickweave.sources.tables import read_raw
 
 FOLDS = 4
 KINDS = ("regression", "classification")
+LABELS = {"regression": "target_return", "classification": "label"}
 
 
 def _clean_bars(spark: SparkSession, base: str) -> DataFrame:
@@ -59,6 +61,21 @@ def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
     return FC.backtest(days)
 
 
+def run_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    """Which stored runs beat a forecast that needs no model, allowing for how many runs were tried.
+
+    Gains per run are written first, so the adjustment ranks the same values that it reports.
+    """
+    return FC.run_leaderboard(jobs.publish(spark, FC.run_gains(jobs.scored_forecasts(spark, base)), base, "run_gains"))
+
+
+def release_event_study(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """How stocks moved from five trading days before to five after each series' publications."""
+    levels = jobs.ingest_index_levels(spark, base).where(F.col("index_id") == cfg.index_id)
+    releases = EV.first_releases(read_raw(spark, base, "macro_observations"), cfg.series)
+    return EV.event_study(releases, jobs.stock_returns(spark, base), levels)
+
+
 # ---------------------------------------------------------------- one model for all stocks
 
 
@@ -94,7 +111,8 @@ def stock_return_experiment(spark: SparkSession, base: str, cfg: JobConfig = DEF
 # ---------------------------------------------------------------- several chronological folds
 
 
-def _causal_dataset(kind: str) -> Callable[..., DataFrame]:
+def causal_dataset(kind: str) -> Callable[..., DataFrame]:
+    """The job that writes the leak-free feature dataset of ``kind``."""
     return jobs.regression_dataset_causal if kind == "regression" else jobs.classification_dataset_causal
 
 
@@ -108,14 +126,27 @@ def fold_sides(long: DataFrame, fold: int, folds: int = FOLDS) -> DataFrame:
     )
 
 
-def fold_matrix(long: DataFrame, kind: str, fold: int, cfg: JobConfig = DEFAULT) -> DataFrame:
-    """The model matrix of one fold, with scaled features fitted on its own training dates."""
-    rows = long.join(F.broadcast(fold_sides(long, fold)), "date")
+def sided_matrix(long: DataFrame, sides: DataFrame, kind: str, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The model matrix of the dates in ``sides`` with their ``split``; scaled features are fitted on its "train" dates."""
+    rows = long.join(F.broadcast(sides), "date")
     if kind == "regression":
         rows = D.rescaled(rows, F.col("split") == "train", cfg)
-    label = "target_return" if kind == "regression" else "label"
     sides = rows.groupBy("date").agg(F.first("split").alias("split"))
-    return ML.assemble_features(rows, label).join(sides, "date")
+    return ML.assemble_features(rows, LABELS[kind]).join(sides, "date")
+
+
+def fold_matrix(long: DataFrame, kind: str, fold: int, cfg: JobConfig = DEFAULT) -> DataFrame:
+    """The model matrix of one fold, with scaled features fitted on its own training dates."""
+    return sided_matrix(long, fold_sides(long, fold), kind, cfg)
+
+
+def scores(kind: str, forecasts: DataFrame) -> tuple[float | None, ...]:
+    """``rmse``, ``r2``, ``accuracy``, ``f1`` of class 1 and ``log_loss`` of stored forecasts; NULL for the other kind."""
+    every = forecasts.withColumn("model", F.lit(kind))
+    if kind == "regression":
+        return MT.rmse(every, ["model"]).first().rmse, MT.r2(every, ["model"]).first().r2, None, None, None
+    f1 = MT.classification_report(every, ["model"]).where("class = '1'").first().f1
+    return None, None, MT.accuracy(every, ["model"]).first().accuracy, f1, MT.log_loss(every, ["model"]).first().log_loss
 
 
 def walk_forward_experiment(spark: SparkSession, base: str, cfg: JobConfig = DEFAULT) -> DataFrame:
@@ -124,7 +155,7 @@ def walk_forward_experiment(spark: SparkSession, base: str, cfg: JobConfig = DEF
 
     def run(task: tuple[str, int]) -> tuple | None:
         kind, fold = task
-        matrix = fold_matrix(_causal_dataset(kind)(spark, base, cfg), kind, fold, cfg).cache()
+        matrix = fold_matrix(causal_dataset(kind)(spark, base, cfg), kind, fold, cfg).cache()
         train, test = matrix.where("split = 'train'"), matrix.where("split = 'test'")
         rows = train.count()
         span = test.agg(F.count("*"), F.min("date"), F.max("date")).first()
@@ -136,16 +167,10 @@ def walk_forward_experiment(spark: SparkSession, base: str, cfg: JobConfig = DEF
         path = f"{folder}/{kind}-{fold}"
         predict(model, test).write.mode("overwrite").parquet(path)
         matrix.unpersist()
-        scored = spark.read.parquet(path).withColumn("fold", F.lit(fold))
-        if kind == "regression":
-            own = (MT.rmse(scored, ["fold"]).first().rmse, MT.r2(scored, ["fold"]).first().r2, None, None, None)
-        else:
-            f1 = MT.classification_report(scored, ["fold"]).where("class = '1'").first()
-            own = (None, None, MT.accuracy(scored, ["fold"]).first().accuracy, f1.f1 if f1 else 0.0, MT.log_loss(scored, ["fold"]).first().log_loss)
-        return (kind, fold, rows, *span, *own)
+        return (kind, fold, rows, *span, *scores(kind, spark.read.parquet(path)))
 
     for kind in KINDS:
-        _causal_dataset(kind)(spark, base, cfg)
+        causal_dataset(kind)(spark, base, cfg)
     # The folds are independent and each fit is one long task, so they run side by side.
     with ThreadPoolExecutor(max_workers=len(KINDS) * FOLDS) as pool:
         done = list(pool.map(run, [(kind, fold) for kind in KINDS for fold in range(1, FOLDS + 1)]))
