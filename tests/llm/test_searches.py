@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from tickweave.llm import decontamination
 from tickweave.llm.chunk_dedup import chunk_ends, repeated_passages, without_passages
 from tickweave.llm.decontamination import benchmark_passages
 from tickweave.llm.license_scan import license_notices
@@ -121,7 +122,7 @@ def test_every_shared_passage_of_260_bytes_is_found(spark):
     assert found == {(10_000 + i, i) for i in range(3000)}
 
 
-def test_benchmark_passages_match_brute_force(spark):
+def test_benchmark_passages_match_brute_force(spark, monkeypatch):
     rng = random.Random(8)
     items = [(i, " ".join(_prose(rng, rng.randint(6, 60)))) for i in range(40)] + [(90, None), (None, "a b c d e f"), (91, "too short")]
     rows = [(200, None), (201, ""), (202, "too short"), (None, items[0][1])]
@@ -147,6 +148,22 @@ def test_benchmark_passages_match_brute_force(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == expected and len(expected) > 20
     assert benchmark_passages(_table(spark, []), benchmark).collect() == []
     assert benchmark_passages(_table(spark, rows), benchmark.limit(0)).collect() == []
+    monkeypatch.setattr(decontamination, "PASS_ITEMS", 9)  # several groups of items find the same
+    assert sorted(benchmark_passages(_table(spark, rows), benchmark).collect(), key=str) == sorted(got.collect(), key=str)
+
+
+def test_a_crowded_bitmap_passes_over_unrelated_texts_only():
+    """40,000 items of 45 words each: unrelated texts are left out, and no text with an item is."""
+    rng = np.random.default_rng(4)
+    items = rng.integers(0, 1 << 63, (40_000, 41)).astype(np.uint64)
+    bits = np.zeros(1 << decontamination.BITMAP_BITS - 3, np.uint8)
+    known = decontamination.ItemFilter(bits, [41])
+    known.add(items.ravel())
+    other = rng.integers(0, 1 << 63, (300, 500)).astype(np.uint64)
+    assert not any(known.may_hold_item(text, 0.8) for text in other)
+    other[:, 100:141] = items[:300]
+    other[:, [110, 120, 130, 140]] = 5  # 37 of 41 shingles are left, just enough for a similarity of 0.8
+    assert all(known.may_hold_item(text, 0.8) for text in other)
 
 
 def test_license_notices(spark):

@@ -7,7 +7,9 @@ finds every item within the Hamming radius: if two fingerprints differ in at mos
 similarity of window and item, computed exactly, then decides.
 
 Windows that share too few shingles with all items together to reach the
-similarity with any of them are passed over before fingerprinting.
+similarity with any of them are passed over before fingerprinting. The documents are
+read whole only once: those without any such window, by a bitmap of the shingles of
+all items, are left out of the searches for groups of items.
 """
 
 from __future__ import annotations
@@ -22,13 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.llm.tables import read_table, texts
+from tickweave.llm.tables import read_table, stored, texts
 from tickweave.llm.text_arrays import mix, shingle_hashes, span_hashes, text_slices, words
 
 SIZE = 5
 BLOCKS, RADIUS = 8, 31
-#: Items searched in one pass over the documents; more items take more passes.
+#: Items searched in one pass over the documents that may hold one; more items take more passes.
 PASS_ITEMS, PASS_BYTES = 1_000, 4_000_000
+#: Size of the bitmap. As most shingles of a window must be known, it still tells documents apart when half full.
+BITMAP_BITS = 26
 
 
 def _signs(hashes: np.ndarray) -> np.ndarray:
@@ -48,6 +52,36 @@ def text_shingles(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     return *shingle_hashes(span_hashes(data, found.start, found.end), found.first, SIZE), found.counts
 
 
+def _rich_windows(shared: np.ndarray, size: int, similarity: float) -> np.ndarray:
+    """Where windows of ``size`` shingles start that may be similar to an item, by running counts of known shingles."""
+    starts = np.arange(len(shared) - size)
+    # Similarity s of equal sizes needs 2s / (1 + s) of the shingles in common.
+    return starts[shared[starts + size] - shared[starts] >= 2 * similarity / (1 + similarity) * size - 1e-9]
+
+
+def _places(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+
+
+@dataclass
+class ItemFilter:
+    """A bitmap of the shingles of all items, and the items' distinct lengths."""
+
+    bits: np.ndarray
+    lengths: list[int]
+
+    def add(self, shingles: np.ndarray) -> None:
+        place = _places(shingles)
+        np.bitwise_or.at(self.bits, place >> 3, np.uint8(1) << (place & 7).astype(np.uint8))
+
+    def may_hold_item(self, shingles: np.ndarray, similarity: float) -> bool:
+        """Whether a text can have a window similar to an item; never false when it has one."""
+        place = _places(shingles)
+        known = self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1
+        shared = np.concatenate(([0], np.cumsum(known, dtype=np.int64)))
+        return bool(shared[-1]) and any(len(_rich_windows(shared, min(n, len(shingles)), similarity)) for n in self.lengths)
+
+
 @dataclass
 class ItemIndex:
     """Shingles of some benchmark items; their fingerprint index is built where it is used."""
@@ -99,10 +133,7 @@ class ItemIndex:
             return best
         for length in np.unique(self.lengths):
             size = min(length, len(shingles))
-            starts = np.arange(len(shingles) - size + 1)
-            # Similarity s of equal sizes needs 2s / (1 + s) of the shingles in common.
-            enough = shared[starts + size] - shared[starts] >= 2 * similarity / (1 + similarity) * size - 1e-9
-            starts = starts[enough]
+            starts = _rich_windows(shared, size, similarity)
             if not len(starts):
                 continue
             low = starts[0]
@@ -123,20 +154,34 @@ def weighted_similarity(one: np.ndarray, two: np.ndarray) -> float:
     return float(np.minimum(a, b).sum() / np.maximum(a, b).sum())
 
 
-def _passes(items: DataFrame) -> Iterator[ItemIndex]:
-    """The items in groups of bounded number and size, read from Spark one partition at a time."""
-    index, size = ItemIndex([], []), 0
+def _shingled(items: DataFrame) -> Iterator[tuple[int, np.ndarray, int]]:
+    """Id, shingles and bytes of each item that can be found, read from Spark one partition at a time."""
     for row in items.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", F.lower("text").alias("text")).toLocalIterator():
         data = np.frombuffer(row["text"].encode(), np.uint8)
         shingles, _, n = text_shingles(data, np.array([0, len(data)]))
-        if n[0] < SIZE:
-            continue
+        if n[0] >= SIZE:
+            yield row["item_id"], shingles, len(data)
+
+
+def _filter(items: DataFrame) -> ItemFilter:
+    known, lengths = ItemFilter(np.zeros(1 << BITMAP_BITS - 3, np.uint8), []), set()
+    for _, shingles, _ in _shingled(items):
+        known.add(shingles)
+        lengths.add(len(shingles))
+    known.lengths = sorted(lengths)
+    return known
+
+
+def _passes(items: DataFrame) -> Iterator[ItemIndex]:
+    """The items in groups of bounded number and size."""
+    index, size = ItemIndex([], []), 0
+    for item_id, shingles, n_bytes in _shingled(items):
         if len(index.ids) == PASS_ITEMS or size > PASS_BYTES:
             yield index
             index, size = ItemIndex([], []), 0
-        index.ids.append(row["item_id"])
+        index.ids.append(item_id)
         index.shingles.append(shingles)
-        size += len(data)
+        size += n_bytes
     if index.ids:
         yield index
 
@@ -162,12 +207,30 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.
     """
     spark, lowered = docs.sparkSession, texts(docs).withColumn("text", F.lower("text"))
     schema = "doc_id long, item_id long, similarity double, first_word long, n_words long"
-    result = spark.createDataFrame([], schema)
+    result, known = spark.createDataFrame([], schema), _filter(items)
+    if not known.lengths:
+        return result
+    likely = stored(_may_hold_items(lowered, spark.sparkContext.broadcast(known), similarity), "near_benchmark")
     for index in _passes(items):
-        result = result.union(_search(lowered, spark.sparkContext.broadcast(index), similarity, schema))
+        result = result.union(_search(likely, spark.sparkContext.broadcast(index), similarity, schema))
     return result
 
 
+def _may_hold_items(docs: DataFrame, known, similarity: float) -> DataFrame:
+    """The documents with a window that may be similar to an item."""
+
+    def likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            shingles, first, n_words = text_shingles(part.data, part.offsets)
+            keep = [
+                n >= SIZE and known.value.may_hold_item(shingles[a:b], similarity)
+                for n, a, b in zip(n_words, first, first[1:])
+            ]
+            yield part.rows.select(["doc_id", "text"]).filter(pa.array(keep, pa.bool_()))
+
+    return docs.select("doc_id", "text").mapInArrow(likely, "doc_id long, text string")
+
+
 def _search(docs: DataFrame, index, similarity: float, schema: str) -> DataFrame:
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = _received(index)
