@@ -73,6 +73,22 @@ def test_several_blocks_grow_the_same_trees(spark, monkeypatch, kind):
     assert np.allclose(one.trees.value, several.trees.value, atol=1e-12)
 
 
+@pytest.mark.parametrize("kind", ["regression", "classification"])
+def test_wide_tables_are_dealt_out_by_features_and_grow_the_same_trees(spark, monkeypatch, kind):
+    x, y = _noise(k=30)
+    x[::7, 3] = np.nan
+    rows = _rows(spark, x, y > 0 if kind == "classification" else y)
+    one = fit_trees(rows, kind, BoostingSettings(rounds=4))
+    monkeypatch.setattr(boosting, "ONE_TASK_VALUES", 1000)
+    held = []
+    deal = boosting._feature_shares
+    monkeypatch.setattr(boosting, "_feature_shares", lambda *a: held.append(deal(*a)) or held[0])
+    several = fit_trees(rows, kind, BoostingSettings(rounds=4))
+    assert max(held[0].map(lambda share: len(share.bins)).collect()) < 30
+    assert np.array_equal(one.threshold, several.threshold) and np.array_equal(one.trees.feature, several.trees.feature)
+    assert np.array_equal(one.trees.value, several.trees.value)
+
+
 def test_trees_learn_and_their_losses_fall(spark):
     x, y = _noise()
     rows = _rows(spark, x, y)
