@@ -89,6 +89,22 @@ def test_wide_tables_are_dealt_out_by_features_and_grow_the_same_trees(spark, mo
     assert np.array_equal(one.trees.value, several.trees.value)
 
 
+def test_best_splits_do_not_depend_on_how_many_features_are_rated_at_once(monkeypatch):
+    x, y = _noise(k=40)
+    edges = [boosting._quantiles(v, 256) for v in x.T]
+    bins = np.stack([boosting._binned(v, e) for v, e in zip(x.T, edges)])
+    share = boosting.Share(0, bins, edges, np.arange(400, dtype=np.uint64), y, np.zeros(400))
+    place, sizes, rate = np.arange(400) % 4, [], boosting._splits
+    whole = np.stack([np.bincount(place, -y), np.bincount(place).astype(float)])
+    monkeypatch.setattr(boosting, "_splits", lambda sums, *a: sizes.append(sums[0].size) or rate(sums, *a))
+    asked = share, np.arange(40), whole, place, -y, None, BoostingSettings()
+    few, right = boosting._best_of_share(*asked)
+    assert len(sizes) > 1 and max(sizes) <= boosting.SUMS_AT_ONCE
+    monkeypatch.setattr(boosting, "SUMS_AT_ONCE", 10**9)
+    many, same = boosting._best_of_share(*asked)
+    assert np.array_equal(few, many) and np.array_equal(right, same)
+
+
 def test_trees_learn_and_their_losses_fall(spark):
     x, y = _noise()
     rows = _rows(spark, x, y)
