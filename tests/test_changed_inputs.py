@@ -50,3 +50,17 @@ def test_results_of_the_older_input_stay_readable(spark, tables):
 def test_jobs_land_only_what_they_read(spark, tables):
     """There is no table of forecasts in the folder."""
     assert jobs.scan_index_job(spark, str(tables)).count() == 4
+
+
+@pytest.mark.parametrize("job", [jobs.modeling_dataset, jobs.modeling_dataset_causal])
+def test_modeling_rows_are_grouped_by_symbol_once(spark, tables, monkeypatch, job):
+    plans, publish = {}, jobs.publish
+
+    def seen(spark, df, base, name, *args, **kwargs):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return publish(spark, df, base, name, *args, **kwargs)
+
+    monkeypatch.setattr(jobs, "publish", seen)
+    name = job.__name__
+    job(spark, str(tables))
+    assert sum(plans[n].count("hashpartitioning(symbol") for n in (name, f"{name}_returns")) == 1
