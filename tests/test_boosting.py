@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 from dataclasses import replace
 
@@ -89,6 +90,13 @@ def test_wide_tables_are_dealt_out_by_features_and_grow_the_same_trees(spark, mo
     assert np.array_equal(one.trees.value, several.trees.value)
 
 
+def test_workers_of_a_wide_fit_leave_loaded_modules_out_of_their_search_for_garbage(spark, monkeypatch):
+    x, y = _noise(k=30)
+    monkeypatch.setattr(boosting, "ONE_TASK_VALUES", 1000)
+    fit_trees(_rows(spark, x, y), "regression", BoostingSettings(rounds=2))
+    assert spark.sparkContext.range(0, 4, 1, 4).map(lambda _: gc.get_freeze_count()).max() > 0
+
+
 def test_best_splits_do_not_depend_on_how_many_features_are_rated_at_once(monkeypatch):
     x, y = _noise(k=40)
     edges = [boosting._quantiles(v, 256) for v in x.T]
